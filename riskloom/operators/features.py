@@ -83,7 +83,7 @@ def text_vectors(df: DataFrame, key: str, text: Column, vocab: DataFrame) -> Dat
 
 
 # DuckDB reference statements over the raw views.
-_TERMS_CTE = f"""{JOINED_CTE},
+TERMS_CTE = f"""{JOINED_CTE},
 ctext AS (
   SELECT content_id, coalesce(post_text, '') || chr(10) || 'OCR: ' || coalesce(ocr_text, '')
          || chr(10) || 'Category: ' || coalesce(category, '') || chr(10) || 'Image type: '
@@ -122,16 +122,16 @@ postings AS (
   FROM raw
 )"""
 
-COMBINED_TEXT_SQL = f"WITH {_TERMS_CTE} SELECT content_id, combined_text FROM ctext"
+COMBINED_TEXT_SQL = f"WITH {TERMS_CTE} SELECT content_id, combined_text FROM ctext"
 
-TERM_COUNTS_SQL = f"WITH {_TERMS_CTE} SELECT content_id, term, tf FROM term_counts"
+TERM_COUNTS_SQL = f"WITH {TERMS_CTE} SELECT content_id, term, tf FROM term_counts"
 
-FIT_VOCABULARY_SQL = f"WITH {_TERMS_CTE} SELECT term, term_id, doc_freq, term_count, idf FROM vocab"
+FIT_VOCABULARY_SQL = f"WITH {TERMS_CTE} SELECT term, term_id, doc_freq, term_count, idf FROM vocab"
 
-IDF_WEIGHTS_SQL = f"""WITH {_TERMS_CTE}
+IDF_WEIGHTS_SQL = f"""WITH {TERMS_CTE}
 SELECT term, doc_freq, ln((1 + (SELECT n FROM ndocs)) / (1 + doc_freq)) + 1 AS idf FROM stats"""
 
-TFIDF_VECTORS_SQL = f"WITH {_TERMS_CTE} SELECT content_id, term_id, weight FROM postings"
+TFIDF_VECTORS_SQL = f"WITH {TERMS_CTE} SELECT content_id, term_id, weight FROM postings"
 
 CASE_QUERY_TEXT_SQL = f"""WITH {JOINED_CTE}
 SELECT content_id, concat_ws(chr(10), post_text, ocr_text, image_type, visual_risk_signal) AS query
