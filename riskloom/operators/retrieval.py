@@ -137,6 +137,7 @@ def top_k_search(
     postings: DataFrame,
     candidates: DataFrame,
     broadcast_terms: int = 2_000_000,
+    scorer=None,
 ) -> DataFrame:
     """Exact top-k per query.
 
@@ -167,8 +168,11 @@ def top_k_search(
         return df.join(spec_cols, "qid").where(ok)
 
     scored = []
-    for block in _blocks(query_vecs.select("qid", "term_id", F.col("weight").alias("qw")), broadcast_terms):
-        prod = postings.join(F.broadcast(block), "term_id") \
+    for block in _blocks(query_vecs.select("qid", "term_id", "weight"), broadcast_terms):
+        if scorer is not None:
+            scored.append(scorer(block, postings))
+            continue
+        prod = postings.join(F.broadcast(block.withColumnRenamed("weight", "qw")), "term_id") \
             .select("qid", "content_id", (F.col("weight") * F.col("qw")).alias("p"))
         sums = prod.groupBy("qid", "content_id").agg(F.sum("p").alias("similarity"))
         scored.append(sums)

@@ -83,11 +83,11 @@ def request_specs(requests: DataFrame, use_filters: bool) -> DataFrame:
     )
 
 
-def _search(index: SearchIndex, requests: DataFrame, use_filters: bool) -> DataFrame:
+def _search(index: SearchIndex, requests: DataFrame, use_filters: bool, scorer=None) -> DataFrame:
     specs = request_specs(requests, use_filters).where(F.col("reason").isNull())
     qvecs = features.text_vectors(requests.withColumnRenamed("query_id", "qid"), "qid", F.col("query"),
                                   index.vocab)
-    hits = top_k_search(qvecs, specs, index.postings, index.snapshot.joined)
+    hits = top_k_search(qvecs, specs, index.postings, index.snapshot.joined, scorer=scorer)
     return with_hit_columns(hits, index.snapshot.joined).select(
         F.col("qid").alias("query_id"), "rank", "content_id", "similarity", *HIT_COLUMNS)
 
@@ -102,6 +102,19 @@ def filtered_search(spark: SparkSession, root: str) -> DataFrame:
     return _search(load_index(spark, root), search_requests(spark, root), use_filters=True)
 
 
+def approx_search(spark: SparkSession, root: str, per_term: int = 2000) -> DataFrame:
+    """Filtered search whose candidates come from truncated posting lists, rescored exactly."""
+    from riskloom.operators.approx import truncated_scorer
+    return _search(load_index(spark, root), search_requests(spark, root), use_filters=True,
+                   scorer=truncated_scorer(per_term))
+
+
+def approx_nearest_neighbours(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Approximate k nearest other posts of every post with a non-zero vector."""
+    from riskloom.operators.approx import approx_neighbours
+    return approx_neighbours(load_index(spark, root).postings, k)
+
+
 def rejected_requests(requests: DataFrame) -> DataFrame:
     return request_specs(requests, True).where(F.col("reason").isNotNull()) \
         .select(F.col("qid").alias("query_id"), "reason")
