@@ -65,6 +65,28 @@ def fit_vocabulary(counts: DataFrame, n_docs: int, min_df: int = 2,
                            _idf(F.col("doc_freq"), n_docs).alias("idf"))
 
 
+def fitted_vocabulary(counts: DataFrame, content: DataFrame, min_df: int = 2,
+                      max_features: int = 6000) -> tuple[DataFrame, int]:
+    """Fit the capped vocabulary in one job and hold it as a small local table.
+
+    The cap bounds what reaches the driver; later plans then read the
+    vocabulary as a leaf instead of re-counting every term of the corpus.
+    Returns the vocabulary and the document count.
+    """
+    stats = document_stats(counts, min_df) \
+        .orderBy(F.col("term_count").desc(), F.col("term").asc()).limit(max_features)
+    docs = content.agg(F.count(F.lit(1)).alias("n_docs"))
+    # One row of document count beside at most max_features vocabulary rows.
+    rows = docs.join(stats, how="left").collect()
+    n_docs = int(rows[0]["n_docs"]) if rows else 0
+    kept = sorted((r["term"], int(r["doc_freq"]), int(r["term_count"])) for r in rows if r["term"] is not None)
+    spark = content.sparkSession
+    local = spark.createDataFrame(
+        [(t, i, df, tc) for i, (t, df, tc) in enumerate(kept)],
+        "term string, term_id int, doc_freq bigint, term_count bigint")
+    return local.withColumn("idf", _idf(F.col("doc_freq"), n_docs)), n_docs
+
+
 def weigh_terms(counts: DataFrame, vocab: DataFrame, key: str) -> DataFrame:
     """L2-normalised tf * idf postings (key, term_id, weight) under a fitted vocabulary."""
     v = F.broadcast(vocab.select("term", "term_id", "idf"))

@@ -123,8 +123,7 @@ class TextModel:
 
 def fit_text_model(content: DataFrame, max_features: int = 6000) -> tuple[TextModel, DataFrame]:
     counts = features.term_counts(content)
-    n_docs = content.count()
-    vocab = features.fit_vocabulary(counts, n_docs, max_features=max_features)
+    vocab, _ = features.fitted_vocabulary(counts, content, max_features=max_features)
     return TextModel.from_vocab(vocab), vocab
 
 
@@ -154,7 +153,7 @@ class RiskModel:
 
 
 def train_classifier(train_rows: DataFrame, weights: DataFrame, text: TextModel,
-                     C: float = 1.0, max_iter: int = 1000, tol: float = 1e-9) -> RiskModel:
+                     C: float = 1.0, max_iter: int = 1000, tol: float = 1e-6) -> RiskModel:
     """Weighted L2 logistic regression on manual_label.
 
     Minimises sum_i w_i * loss_i + ||W||^2 / (2C) with unpenalised intercepts
@@ -173,7 +172,9 @@ def train_classifier(train_rows: DataFrame, weights: DataFrame, text: TextModel,
         weightCol="w", regParam=1.0 / (C * total_weight), elasticNetParam=0.0,
         standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
     )
-    data = data.persist()
+    # Each solver iteration is one aggregate over the cached rows; a task per
+    # core keeps the per-iteration scheduling cost low.
+    data = data.coalesce(data.sparkSession.sparkContext.defaultParallelism).persist()
     try:
         model = lr.fit(data)
     finally:

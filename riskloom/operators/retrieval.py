@@ -35,7 +35,10 @@ from pyspark.sql import functions as F
 from riskloom.functions.text import format_time
 
 ALL_LABELS = "\u0000*"
-_LEVELS = (86400, 3600, 60, 1)
+# Aligned bucket sizes in seconds, coarse to fine; each divides the one before.
+_LEVELS = (86400 * 1024, 86400 * 32, 86400, 3600, 60, 1)
+# Bounds that close a half-open window (1970 to beyond 2200).
+_OPEN_LO, _OPEN_HI = 0, 1 << 33
 
 
 def default_k(top_k: Column, default: int = 5) -> Column:
@@ -96,18 +99,18 @@ def window_pieces(lo: Column, hi: Column) -> Column:
     return F.concat(*parts)
 
 
-def smallest_eligible(specs: DataFrame, lists: DataFrame, min_sec: int, max_sec: int) -> DataFrame:
+def smallest_eligible(specs: DataFrame, lists: DataFrame) -> DataFrame:
     """(qid, content_id) for the smallest eligible ids of each query spec.
 
     ``specs``: qid, want (ids needed), label (null for any), lo, hi (epoch
-    seconds, null when open). ``min_sec`` and ``max_sec`` (the corpus time
-    span) close half-open windows.
+    seconds, null when open). A window is cut into at most a few hundred
+    aligned buckets whatever its length.
     """
     s = specs
     label_key = F.coalesce(F.col("label"), F.lit(ALL_LABELS))
     open_window = F.col("lo").isNull() & F.col("hi").isNull()
-    lo = F.coalesce(F.col("lo"), F.lit(min_sec).cast("long"))
-    hi = F.coalesce(F.col("hi"), F.lit(max_sec + 1).cast("long"))
+    lo = F.greatest(F.coalesce(F.col("lo"), F.lit(_OPEN_LO).cast("long")), F.lit(_OPEN_LO).cast("long"))
+    hi = F.least(F.coalesce(F.col("hi"), F.lit(_OPEN_HI).cast("long")), F.lit(_OPEN_HI).cast("long"))
     whole = F.array(_piece(F.lit(0), F.lit(0)))
     pieces = F.when(open_window, whole).otherwise(window_pieces(lo, hi))
     exploded = s.select("qid", "want", label_key.alias("label_key"), F.explode(pieces).alias("p")) \
@@ -181,13 +184,10 @@ def top_k_search(
         positives = positives.unionByName(more)
     positives = eligible(positives.join(cand, "content_id")).select("qid", "content_id", "similarity")
 
-    min_sec, max_sec = cand.agg(F.min("t"), F.max("t")).first()
-    if min_sec is None:
-        min_sec = max_sec = 0
     want = specs.select("qid", (F.col("k") + F.when(F.col("exclude").isNotNull(), 1).otherwise(0)).alias("want"),
                         "label", "lo", "hi")
     lists = padding_lists(candidates.select("content_id", "risk_label", "timestamp"), k_max)
-    pads = smallest_eligible(want, lists, int(min_sec), int(max_sec))
+    pads = smallest_eligible(want, lists)
     pads = eligible(pads.join(cand, "content_id")).select("qid", "content_id", F.lit(0.0).alias("similarity"))
 
     merged = positives.unionByName(pads).groupBy("qid", "content_id").agg(F.max("similarity").alias("similarity"))

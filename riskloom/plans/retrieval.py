@@ -34,8 +34,7 @@ class SearchIndex:
 def build_index(snapshot: Snapshot, max_features: int = 6000) -> SearchIndex:
     content = snapshot.content
     counts = features.term_counts(content)
-    n_docs = content.count()
-    vocab = features.fit_vocabulary(counts, n_docs, max_features=max_features)
+    vocab, n_docs = features.fitted_vocabulary(counts, content, max_features=max_features)
     postings = features.tfidf_vectors(counts, vocab)
     return SearchIndex(snapshot, counts, vocab, postings, n_docs)
 
