@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from riskloom.functions.rules import is_high_risk
 from riskloom.operators.joins import JOINED_CTE
 
-_HIGH = is_high_risk(F.col("risk_label"))
+def _high():
+    return is_high_risk(F.col("risk_label"))
 
 
 def overview_kpis(joined: DataFrame) -> DataFrame:
     """Volume, high-risk share (unscored counts as high risk), mean reports, label and image-type variety."""
     return joined.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.avg(F.when(_HIGH, 1.0).otherwise(0.0)).alias("high_risk_rate"),
+        F.avg(F.when(_high(), 1.0).otherwise(0.0)).alias("high_risk_rate"),
         F.avg("reports").alias("average_reports"),
         F.count_distinct("risk_label").alias("risk_labels"),
         F.count_distinct("image_type").alias("image_types"),
@@ -42,7 +43,7 @@ def image_type_mix(content: DataFrame) -> DataFrame:
 def daily_high_risk(joined: DataFrame) -> DataFrame:
     """High-risk posts per UTC day with at least one post; all-safe days show 0."""
     return joined.groupBy(F.to_date("timestamp").alias("date")).agg(
-        F.count_if(_HIGH).cast("bigint").alias("high_risk_volume")
+        F.count_if(_high()).cast("bigint").alias("high_risk_volume")
     )
 
 
@@ -91,7 +92,7 @@ def insight_metrics(joined: DataFrame) -> DataFrame:
     """Rows, high-risk rate (4 places), top risky label, mean reports (3 places), latest UTC day."""
     return joined.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.round(F.avg(F.when(_HIGH, 1.0).otherwise(0.0)), 4).alias("high_risk_rate"),
+        F.round(F.avg(F.when(_high(), 1.0).otherwise(0.0)), 4).alias("high_risk_rate"),
         _top_risk_label_col().alias("top_risk_label"),
         F.round(F.avg("reports"), 3).alias("average_reports"),
         F.max(F.to_date("timestamp")).alias("latest_day"),

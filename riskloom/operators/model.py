@@ -153,7 +153,7 @@ class RiskModel:
 
 
 def train_classifier(train_rows: DataFrame, weights: DataFrame, text: TextModel,
-                     C: float = 1.0, max_iter: int = 1000, tol: float = 1e-6) -> RiskModel:
+                     C: float = 1.0, max_iter: int = 1000, tol: float = 1e-5) -> RiskModel:
     """Weighted L2 logistic regression on manual_label.
 
     Minimises sum_i w_i * loss_i + ||W||^2 / (2C) with unpenalised intercepts
@@ -174,7 +174,7 @@ def train_classifier(train_rows: DataFrame, weights: DataFrame, text: TextModel,
     )
     # Each solver iteration is one aggregate over the cached rows; a task per
     # core keeps the per-iteration scheduling cost low.
-    data = data.coalesce(data.sparkSession.sparkContext.defaultParallelism).persist()
+    data = data.repartition(data.sparkSession.sparkContext.defaultParallelism).persist()
     try:
         model = lr.fit(data)
     finally:

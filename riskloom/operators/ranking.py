@@ -65,15 +65,17 @@ def _small_rank(df: DataFrame, order: list[Column], n: int, rank_col: str = "ran
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
-REVIEW_ORDER = [F.col("risk_label").asc_nulls_last(), F.col("risk_score").desc_nulls_last(),
-                F.col("content_id").asc()]
+def review_order() -> list[Column]:
+    """Label alphabetically (nulls last), score descending (nulls last), then id."""
+    return [F.col("risk_label").asc_nulls_last(), F.col("risk_score").desc_nulls_last(),
+            F.col("content_id").asc()]
 
 
 def review_queue(joined: DataFrame) -> DataFrame:
     """Every post ranked by label (alphabetical, nulls last), score descending, then id."""
     cols = joined.select("content_id", "risk_label", "risk_score", "recommended_action", "reports",
                          "review_status", "post_text", "ocr_text")
-    ranked = global_rank(cols, REVIEW_ORDER)
+    ranked = global_rank(cols, review_order())
     return ranked
 
 

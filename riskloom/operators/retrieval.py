@@ -141,6 +141,7 @@ def top_k_search(
     candidates: DataFrame,
     broadcast_terms: int = 2_000_000,
     scorer=None,
+    method: str = "join",
 ) -> DataFrame:
     """Exact top-k per query.
 
@@ -150,6 +151,10 @@ def top_k_search(
     content_id, term_id, weight. candidates: content_id, risk_label,
     timestamp of every searchable post.
 
+    ``method`` "join" scores through a term join (few posting lists per
+    query); "scan" scores every post against a broadcast query block
+    (queries whose terms occur in nearly every post).
+
     Returns qid, rank, content_id, similarity (rounded to 4 places).
     """
     specs = specs.select("qid", "k", "label", "lo", "hi", "exclude").where(F.col("k") > 0)
@@ -170,6 +175,11 @@ def top_k_search(
         )
         return df.join(spec_cols, "qid").where(ok)
 
+    if method == "scan":
+        from riskloom.operators.scan import scan_documents, scan_top_k
+        merged = scan_top_k(query_vecs, specs, scan_documents(postings, candidates), k_max)
+        return _rank(merged, specs, k_max)
+
     scored = []
     for block in _blocks(query_vecs.select("qid", "term_id", "weight"), broadcast_terms):
         if scorer is not None:
@@ -191,6 +201,10 @@ def top_k_search(
     pads = eligible(pads.join(cand, "content_id")).select("qid", "content_id", F.lit(0.0).alias("similarity"))
 
     merged = positives.unionByName(pads).groupBy("qid", "content_id").agg(F.max("similarity").alias("similarity"))
+    return _rank(merged, specs, k_max)
+
+
+def _rank(merged: DataFrame, specs: DataFrame, k_max: int) -> DataFrame:
     order = Window.partitionBy("qid").orderBy(F.round("similarity", 9).desc(), F.col("content_id").asc())
     ranked = merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k_max)
     ranked = ranked.join(F.broadcast(specs.select("qid", "k")), "qid").where(F.col("rank") <= F.col("k"))

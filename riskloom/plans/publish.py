@@ -24,12 +24,12 @@ PREVIEW_ACRONYMS = ("ID", "OCR", "RAG")
 
 def ingest_posts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Validate raw posts and publish the content table and its quarantine."""
-    return ingest.ingest_posts(spark, root, out_dir or output_dir(spark, "ingest_posts"))
+    return ingest.ingest_posts(spark, root, out_dir or output_dir(spark, "ingest_posts", root))
 
 
 def upsert_predictions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Merge the score log into the stored predictions table by content_id."""
-    return predictions.upsert_predictions(spark, root, out_dir or output_dir(spark, "upsert_predictions"))
+    return predictions.upsert_predictions(spark, root, out_dir or output_dir(spark, "upsert_predictions", root))
 
 
 def attach_media(spark: SparkSession, root: str, media_root: str = media.DEFAULT_MEDIA_ROOT) -> DataFrame:
@@ -40,7 +40,7 @@ def attach_media(spark: SparkSession, root: str, media_root: str = media.DEFAULT
 
 def export_feature_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the feature table with predictions as CSV and return the rows read back from it."""
-    out = out_dir or output_dir(spark, "export_feature_csv")
+    out = out_dir or output_dir(spark, "export_feature_csv", root)
     joined = load_joined(spark, root)
     rows = joined.select("content_id", "risk_label", "risk_score", "recommended_action", "manual_label") \
         .join(combined_texts(joined), "content_id") \
@@ -56,7 +56,7 @@ def _snapshot(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 def overview_dashboard(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Store every overview panel from one joined snapshot; return the KPI row."""
-    out = out_dir or output_dir(spark, "overview_dashboard")
+    out = out_dir or output_dir(spark, "overview_dashboard", root)
     joined = _snapshot(spark, root, out)
     panels = {
         "risk_distribution": metrics.risk_distribution(joined),
@@ -73,7 +73,7 @@ def overview_dashboard(spark: SparkSession, root: str, out_dir: str | None = Non
 
 def monitoring_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Store the crosstab and disagreement sample from one joined snapshot; return the KPI row."""
-    out = out_dir or output_dir(spark, "monitoring_report")
+    out = out_dir or output_dir(spark, "monitoring_report", root)
     joined = _snapshot(spark, root, out)
     metrics.confusion_crosstab(joined).write.mode("overwrite").parquet(f"{out}/confusion_crosstab")
     ranking.disagreement_samples(joined).write.mode("overwrite").parquet(f"{out}/disagreement_samples")
@@ -96,7 +96,7 @@ def review_queue_rows(joined: DataFrame) -> DataFrame:
 
 def review_queue_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the ranked review queue with readable labels and short texts as CSV, in rank order."""
-    out = out_dir or output_dir(spark, "review_queue_export")
+    out = out_dir or output_dir(spark, "review_queue_export", root)
     rows = review_queue_rows(load_snapshot(spark, root).joined)
     rows.write.mode("overwrite").parquet(f"{out}/review_queue")
     stored = spark.read.parquet(f"{out}/review_queue")

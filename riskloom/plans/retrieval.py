@@ -16,6 +16,7 @@ from riskloom.functions.text import case_query_text
 from riskloom.operators import features
 from riskloom.operators.joins import Snapshot, load_snapshot
 from riskloom.operators.retrieval import HIT_COLUMNS, default_k, top_k_search, with_hit_columns
+from riskloom.session import hold
 from riskloom.sources.tables import scan_table
 
 DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
@@ -32,8 +33,15 @@ class SearchIndex:
 
 
 def build_index(snapshot: Snapshot, max_features: int = 6000) -> SearchIndex:
+    """Fit the vocabulary and build the postings of every content row.
+
+    Content and term counts are cached (memory, spilling to disk) because the
+    vocabulary fit and the postings both read them; losing a cached block
+    only means recomputing it from the raw tables.
+    """
     content = snapshot.content
     counts = features.term_counts(content)
+    hold("index", content, counts)
     vocab, n_docs = features.fitted_vocabulary(counts, content, max_features=max_features)
     postings = features.tfidf_vectors(counts, vocab)
     return SearchIndex(snapshot, counts, vocab, postings, n_docs)
@@ -122,7 +130,7 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
 def batch_search(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Serve the whole request log: store hits and rejected requests, return the hits."""
     from riskloom.plans.outputs import output_dir
-    out = out_dir or output_dir(spark, "batch_search")
+    out = out_dir or output_dir(spark, "batch_search", root)
     requests = search_requests(spark, root)
     rejected_requests(requests).write.mode("overwrite").parquet(f"{out}/rejected")
     _search(load_index(spark, root), requests, use_filters=True) \
@@ -143,7 +151,7 @@ def case_search(index: SearchIndex, cases: DataFrame, k: int = 5) -> DataFrame:
     specs = cases.select(F.col("content_id").alias("qid"), F.lit(k).alias("k"),
                          F.lit(None).cast("string").alias("label"), F.lit(None).cast("long").alias("lo"),
                          F.lit(None).cast("long").alias("hi"), F.col("content_id").alias("exclude"))
-    return top_k_search(qvecs, specs, index.postings, index.snapshot.joined)
+    return top_k_search(qvecs, specs, index.postings, index.snapshot.joined, method="scan")
 
 
 def similar_cases(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -163,7 +171,7 @@ def neighbours(index: SearchIndex, query_ids: DataFrame, k: int = 5) -> DataFram
     specs = qids.select("qid", F.lit(k).alias("k"), F.lit(None).cast("string").alias("label"),
                         F.lit(None).cast("long").alias("lo"), F.lit(None).cast("long").alias("hi"),
                         F.col("qid").alias("exclude"))
-    hits = top_k_search(qvecs, specs, index.postings, index.snapshot.joined)
+    hits = top_k_search(qvecs, specs, index.postings, index.snapshot.joined, method="scan")
     return hits.select(F.col("qid").alias("query_id"), "rank", "content_id", "similarity")
 
 
@@ -214,7 +222,7 @@ def retrieval_metrics(index: SearchIndex, n: int = 120, seed: int = 42, k: int =
 def evaluate_retrieval(spark: SparkSession, root: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
     """Label hit rate of the 5 nearest neighbours over a seeded sample; stores the metric table."""
     from riskloom.plans.outputs import output_dir
-    out = out_dir or output_dir(spark, "evaluate_retrieval")
+    out = out_dir or output_dir(spark, "evaluate_retrieval", root)
     retrieval_metrics(load_index(spark, root), 120, seed).write.mode("overwrite") \
         .parquet(f"{out}/retrieval_metrics")
     return spark.read.parquet(f"{out}/retrieval_metrics")

@@ -31,11 +31,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def build_session(app_name: str = "riskloom", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """A session configured the way the jobs expect (UTC, adaptive execution)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
@@ -47,3 +49,20 @@ def build_session(app_name: str = "riskloom", master: str | None = None,
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
+
+
+# Frames kept cached per purpose; holding new frames for a purpose releases
+# the earlier ones, so a long-lived session keeps one set per purpose.
+_HELD: dict[str, list] = {}
+
+
+def hold(purpose: str, *frames) -> None:
+    """Cache ``frames`` (memory, spilling to disk) until the next hold for ``purpose``.
+
+    Losing a cached block on a failed executor only means recomputing it.
+    """
+    for old in _HELD.pop(purpose, []):
+        old.unpersist()
+    for f in frames:
+        f.persist()
+    _HELD[purpose] = list(frames)
