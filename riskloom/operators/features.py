@@ -104,7 +104,7 @@ def text_vectors(df: DataFrame, key: str, text: Column, vocab: DataFrame) -> Dat
     return weigh_terms(text_terms(df, key, text), vocab, key)
 
 
-# DuckDB reference statements over the raw views.
+# DuckDB statements of the expected results over the raw views.
 TERMS_CTE = f"""{JOINED_CTE},
 ctext AS (
   SELECT content_id, coalesce(post_text, '') || chr(10) || 'OCR: ' || coalesce(ocr_text, '')

@@ -99,7 +99,7 @@ def insight_metrics(joined: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB reference statements over the raw views.
+# DuckDB statements of the expected results over the raw views.
 _TOP_RISK_SQL = """coalesce((SELECT risk_label FROM joined
    WHERE risk_label IS NOT NULL AND risk_label <> 'safe'
    GROUP BY risk_label ORDER BY count(*) DESC, risk_label LIMIT 1), 'safe')"""

@@ -168,7 +168,7 @@ def filter_high_risk(joined: DataFrame) -> DataFrame:
     return joined.where(is_high_risk(F.col("risk_label"))).select("content_id", "risk_label", "risk_score")
 
 
-# DuckDB reference statements over the raw views.
+# DuckDB statements of the expected results over the raw views.
 REVIEW_QUEUE_SQL = f"""WITH {JOINED_CTE}
 SELECT row_number() OVER (ORDER BY risk_label ASC NULLS LAST, risk_score DESC NULLS LAST,
                           content_id ASC) AS rank,

@@ -18,6 +18,8 @@ from riskloom.operators.joins import load_joined, load_snapshot
 from riskloom.plans.outputs import output_dir
 from riskloom.sources import ingest, media, predictions, sinks
 from riskloom.sources.tables import scan_table
+from riskloom.operators.joins import JOINED_CTE
+from riskloom.operators.features import TERMS_CTE
 
 PREVIEW_ACRONYMS = ("ID", "OCR", "RAG")
 
@@ -104,10 +106,8 @@ def review_queue_export(spark: SparkSession, root: str, out_dir: str | None = No
     return stored
 
 
-# ---------------------------------------------------------------- DuckDB reference statements
+# ---------------------------------------------------------------- DuckDB statements of the expected results
 
-from riskloom.operators.joins import JOINED_CTE  # noqa: E402
-from riskloom.operators.features import TERMS_CTE  # noqa: E402
 
 INGEST_POSTS_SQL = f"WITH {JOINED_CTE} SELECT * FROM content"
 

@@ -18,6 +18,7 @@ from riskloom.operators.joins import Snapshot, load_snapshot
 from riskloom.operators.retrieval import HIT_COLUMNS, default_k, top_k_search, with_hit_columns
 from riskloom.session import hold
 from riskloom.sources.tables import scan_table
+from riskloom.operators.features import TERMS_CTE
 
 DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
 FULL_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
@@ -228,9 +229,8 @@ def evaluate_retrieval(spark: SparkSession, root: str, out_dir: str | None = Non
     return spark.read.parquet(f"{out}/retrieval_metrics")
 
 
-# ---------------------------------------------------------------- DuckDB reference statements
+# ---------------------------------------------------------------- DuckDB statements of the expected results
 
-from riskloom.operators.features import TERMS_CTE  # noqa: E402
 
 # Query vectors of a relation qsrc(qid, qtext) under the corpus vocabulary.
 _QVEC_CTE = r"""

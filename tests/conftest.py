@@ -75,4 +75,4 @@ def assert_same_rows(df, folder: str, sql: str):
     if a != b:
         only_a = [r for r in a if r not in set(b)][:3]
         only_b = [r for r in b if r not in set(a)][:3]
-        raise AssertionError(f"{len(a)} vs {len(b)} rows; only spark {only_a}; only reference {only_b}")
+        raise AssertionError(f"{len(a)} vs {len(b)} rows; only spark {only_a}; only DuckDB {only_b}")
