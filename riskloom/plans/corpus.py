@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import joins, metrics, quality, ranking
+from riskloom.operators import joins, metrics, monitoring, quality, ranking
 from riskloom.sources.ingest import load_content
 from riskloom.sources.predictions import load_predictions
+from riskloom.sources.tables import scan_table
 from riskloom.functions.rules import route_action as _route
 from pyspark.sql import functions as F
 
@@ -133,3 +134,13 @@ def label_distribution(spark, root):
 
 def quality_profile(spark, root):
     return quality.quality_profile(quality.load_raw_posts(spark, root))
+
+
+def user_risk_profile(spark, root):
+    """Per author posting and risk profile, to surface repeat offenders."""
+    return monitoring.user_risk_profile(_joined(spark, root))
+
+
+def label_drift(spark, root):
+    """Predicted against reviewer label mix per scored day and model version."""
+    return monitoring.label_drift(scan_table(spark, root, "score_log"), load_content(spark, root))
