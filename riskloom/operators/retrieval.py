@@ -134,6 +134,25 @@ def _blocks(query_vecs: DataFrame, broadcast_terms: int) -> list[DataFrame]:
     return [query_vecs.where(block == b) for b in range(n_blocks)]
 
 
+def choose_method(query_vecs: DataFrame, doc_freq: DataFrame, n_docs: int, n_queries: int,
+                  max_queries: int = 2000, scan_cost_per_post: float = 4.0) -> str:
+    """"join" or "scan", whichever is estimated to do less work.
+
+    The term join emits one product row per (query term, post holding it), so
+    its cost is the sum of the document frequencies of the query terms, and
+    those rows are shuffled. The scan reads every post once per block of
+    ``max_queries`` queries and shuffles only local top-k rows; a post read
+    counts as ``scan_cost_per_post`` product rows. The estimate joins the
+    query terms with the capped vocabulary, so it never touches the corpus.
+    """
+    if not n_docs or n_queries == 0:
+        return "join"
+    emitted = query_vecs.join(F.broadcast(doc_freq.select("term_id", "doc_freq")), "term_id") \
+        .agg(F.sum("doc_freq")).first()[0] or 0
+    passes = math.ceil(n_queries / max_queries)
+    return "scan" if emitted > scan_cost_per_post * n_docs * passes else "join"
+
+
 def top_k_search(
     query_vecs: DataFrame,
     specs: DataFrame,
@@ -142,6 +161,8 @@ def top_k_search(
     broadcast_terms: int = 2_000_000,
     scorer=None,
     method: str = "join",
+    doc_freq: DataFrame | None = None,
+    n_docs: int | None = None,
 ) -> DataFrame:
     """Exact top-k per query.
 
@@ -175,6 +196,8 @@ def top_k_search(
         )
         return df.join(spec_cols, "qid").where(ok)
 
+    if method == "auto":
+        method = choose_method(query_vecs, doc_freq, n_docs, specs.count())
     if method == "scan":
         from riskloom.operators.scan import scan_documents, scan_top_k
         merged = scan_top_k(query_vecs, specs, scan_documents(postings, candidates), k_max)

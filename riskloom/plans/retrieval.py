@@ -95,7 +95,9 @@ def _search(index: SearchIndex, requests: DataFrame, use_filters: bool, scorer=N
     specs = request_specs(requests, use_filters).where(F.col("reason").isNull())
     qvecs = features.text_vectors(requests.withColumnRenamed("query_id", "qid"), "qid", F.col("query"),
                                   index.vocab)
-    hits = top_k_search(qvecs, specs, index.postings, index.snapshot.joined, scorer=scorer)
+    method = "join" if scorer is not None else "auto"
+    hits = top_k_search(qvecs, specs, index.postings, index.snapshot.joined, scorer=scorer, method=method,
+                        doc_freq=index.vocab, n_docs=index.n_docs)
     return with_hit_columns(hits, index.snapshot.joined).select(
         F.col("qid").alias("query_id"), "rank", "content_id", "similarity", *HIT_COLUMNS)
 

@@ -110,3 +110,20 @@ def test_window_pieces_tile_the_window_exactly(spark, windows):
             assert start == covered
             covered = end
         assert covered == r.hi or (r.lo == r.hi and not pieces)
+
+
+def test_join_and_scan_methods_return_the_same_hits(spark):
+    from conftest import data_dir
+    from riskloom.plans import retrieval as jobs
+
+    root = data_dir("sf0.001")
+    index = jobs.load_index(spark, root)
+    requests = jobs.search_requests(spark, root)
+    specs = jobs.request_specs(requests, True).where(F.col("reason").isNull())
+    qvecs = features.text_vectors(requests.withColumnRenamed("query_id", "qid"), "qid", F.col("query"),
+                                  index.vocab)
+    got = {}
+    for method in ("join", "scan"):
+        rows = top_k_search(qvecs, specs, index.postings, index.snapshot.joined, method=method).collect()
+        got[method] = sorted((r.qid, r.rank, r.content_id, r.similarity) for r in rows)
+    assert got["join"] and got["join"] == got["scan"]
