@@ -19,9 +19,14 @@ from riskloom.operators.joins import JOINED_CTE
 
 
 def text_terms(df: DataFrame, key: str, text: Column) -> DataFrame:
-    """(key, term, tf) for every unigram and bigram of ``text``; texts without tokens give no rows."""
-    terms = unigrams_and_bigrams(tokens(text))
-    exploded = df.select(F.col(key), F.explode(terms).alias("term"))
+    """(key, term, tf) for every unigram and bigram of ``text``; texts without tokens give no rows.
+
+    Tokens are projected once before the explode: the n-gram expression reads
+    them four times, and inside a generator Spark would re-run the regular
+    expression for each reference.
+    """
+    toks = df.select(F.col(key), tokens(text).alias("_toks"))
+    exploded = toks.select(F.col(key), F.explode(unigrams_and_bigrams(F.col("_toks"))).alias("term"))
     return exploded.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 

@@ -98,7 +98,9 @@ def class_weights(split: DataFrame) -> DataFrame:
 
 
 def term_arrays(content: DataFrame) -> DataFrame:
-    return content.withColumn("terms", unigrams_and_bigrams(tokens(combined_text())))
+    """Adds ``terms``; tokens are projected once because the n-gram expression reads them four times."""
+    return content.withColumn("_toks", tokens(combined_text())) \
+        .withColumn("terms", unigrams_and_bigrams(F.col("_toks"))).drop("_toks")
 
 
 @dataclass
