@@ -127,3 +127,26 @@ def test_join_and_scan_methods_return_the_same_hits(spark):
         rows = top_k_search(qvecs, specs, index.postings, index.snapshot.joined, method=method).collect()
         got[method] = sorted((r.qid, r.rank, r.content_id, r.similarity) for r in rows)
     assert got["join"] and got["join"] == got["scan"]
+
+
+def test_approx_search_keeps_nine_tenths_of_exact_hits(spark):
+    from collections import Counter
+
+    from conftest import data_dir
+    from riskloom.plans import retrieval as jobs
+
+    root = data_dir("sf0.001")
+    exact = jobs.filtered_search(spark, root).select("query_id", "content_id", "similarity").collect()
+    # Lists cut to 50 postings per term, far below the corpus size, so truncation is exercised.
+    approx = jobs.approx_search(spark, root, per_term=50).select("query_id", "content_id", "similarity").collect()
+    kth = {}
+    for r in exact:
+        kth[r.query_id] = min(kth.get(r.query_id, 2.0), r.similarity)
+    need = Counter(r.query_id for r in exact)
+    true_sim = {(r.query_id, r.content_id): r.similarity for r in exact}
+    hits = Counter(r.query_id for r in approx if r.query_id in kth and r.similarity >= kth[r.query_id])
+    matched = sum(min(need[q], hits[q]) for q in need)
+    assert matched >= 0.9 * sum(need.values())
+    for r in approx:
+        if (r.query_id, r.content_id) in true_sim:
+            assert r.similarity == true_sim[(r.query_id, r.content_id)]
