@@ -212,8 +212,12 @@ def confusion_matrix(scored_holdout: DataFrame, labels: list[str]) -> DataFrame:
     grid = classes.crossJoin(classes.withColumnRenamed("actual", "predicted"))
     counts = scored_holdout.groupBy(F.col("manual_label").alias("actual"),
                                     F.col("risk_label").alias("predicted")).agg(F.count(F.lit(1)).alias("n"))
-    return grid.join(counts, ["actual", "predicted"], "left").select(
+    table = grid.join(counts, ["actual", "predicted"], "left").select(
         "actual", "predicted", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+    # K x K rows for the model's K classes (its coefficient matrix is already
+    # held on the driver). Computed once and kept as a local table, so the
+    # report's several reads do not score the holdout again each time.
+    return spark.createDataFrame(table.collect(), table.schema)
 
 
 def classification_report(confusion: DataFrame) -> DataFrame:
