@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.byte_bpe import read_ranks, token_report
 from riskloom.llm.decontamination import find_benchmark_passages
 from riskloom.llm.line_dedup import drop_repeated_lines
 from riskloom.llm.near_duplicates import near_duplicate_classes
@@ -47,6 +48,11 @@ def toxicity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity_scores(read(spark, root, "documents"), read(spark, root, "labels"))
 
 
+def tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Token count and digests of every document, by the ranks in ``TOKENIZER_DIR``."""
+    return token_report(read(spark, root, "documents"), read_ranks())
+
+
 def vector_top_k(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return exact_top_k(quantised(read(spark, root, "embeddings")), F.col("vec_id") % 20 == 0)

@@ -30,18 +30,23 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def span_hashes(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A hash of the values in each span; equal spans have equal hashes wherever they lie."""
+    powers, inverses = _powers(1 << max(16, len(values).bit_length()))
+    sums = np.concatenate([[np.uint64(0)], ((values + np.uint64(1)) * powers[:len(values)]).cumsum(dtype=np.uint64)])
+    return mixed((sums[stop] - sums[start]) * inverses[start])
+
+
 def word_hashes(text: str) -> np.ndarray:
     """One 64-bit hash per word (letters, digits, underscores), ignoring letter case."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    codes = code_points(text)
     word, lower = _letters()
     edges = np.flatnonzero(np.diff(np.concatenate([[False], word[codes], [False]]).view(np.int8)))
-    if not len(edges):
-        return np.empty(0, np.uint64)
-    size = 1 << max(16, len(codes).bit_length())
-    powers, inverses = _powers(size)
-    sums = np.concatenate([[np.uint64(0)], ((lower[codes] + np.uint64(1)) * powers[:len(codes)]).cumsum(dtype=np.uint64)])
-    start, stop = edges[::2], edges[1::2]
-    return mixed((sums[stop] - sums[start]) * inverses[start])
+    return span_hashes(lower[codes], edges[::2], edges[1::2])
 
 
 def run_hashes(words: np.ndarray, offsets: tuple[int, ...]) -> np.ndarray:
