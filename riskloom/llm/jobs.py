@@ -10,14 +10,18 @@ from riskloom.llm.decontamination import find_benchmark_passages
 from riskloom.llm.line_dedup import drop_repeated_lines
 from riskloom.llm.near_duplicates import near_duplicate_classes
 from riskloom.llm.passage_dedup import drop_repeated_passages
+from riskloom.llm.quality import quality_scores
 from riskloom.llm.secret_scan import secret_report
 from riskloom.llm.sharding import shard_report
 from riskloom.llm.toxicity import toxicity_scores
 from riskloom.llm.vector_search import exact_top_k, quantised
+from riskloom.session import checkpoint_dir
 from riskloom.sources.tables import table_path
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One table; also names the folder for checkpoints where the session has none."""
+    checkpoint_dir(spark)
     return spark.read.parquet(table_path(root, name))
 
 
@@ -53,6 +57,11 @@ def tokens(spark: SparkSession, root: str) -> DataFrame:
     return token_report(read(spark, root, "documents"), read_ranks())
 
 
+def quality(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    return quality_scores(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
 def vector_top_k(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return exact_top_k(quantised(read(spark, root, "embeddings")), F.col("vec_id") % 20 == 0)
