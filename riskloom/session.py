@@ -16,18 +16,16 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder in which jobs cut lineage and store outputs.
 
-    Jobs that cut lineage or stage outputs write below it. It must be set
-    on the session (``spark.checkpoint.dir``); a job never invents a
-    machine-local folder.
+    It is the one that ``spark.checkpoint.dir`` names. Where that is unset, jobs use a
+    folder below the session's warehouse, which executors share as well.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set on this session")
-    return path
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None)
+                                 or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
+    return context.getCheckpointDir()
 
 
 def build_session(app_name: str = "riskloom", master: str | None = None,
