@@ -15,9 +15,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,12 +67,17 @@ def pre_tokens(text: str) -> tuple[np.ndarray, np.ndarray]:
     return edges, span_hashes(codes.astype(np.uint64), edges[:-1], edges[1:])
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values))
+def packed(values: np.ndarray | bytes) -> bytes:
+    """Compressed, because words and ids in hash order make up a good part of what is shuffled."""
+    return zstandard.compress(bytes(values), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.int32)
 
 
 def distinct_words(parts: DataFrame, buckets: int) -> DataFrame:
-    """One row per part and bucket: its distinct words in order of their hashes, joined, and their lengths."""
+    """One row per part and bucket: its distinct words in order of their hashes, joined, and their lengths; both packed."""
     def collect(table: pa.Table) -> pa.Table:
         texts = table.column("text").to_pylist()
         found = [pre_tokens(t) for t in texts]
@@ -83,13 +88,15 @@ def distinct_words(parts: DataFrame, buckets: int) -> DataFrame:
         for doc, at in zip(owner.tolist(), (first - np.concatenate([[0], ends])[owner]).tolist()):
             edges = found[doc][0]
             words.append(texts[doc][edges[at]:edges[at + 1]])
+        sizes = np.array([len(w) for w in words], np.int32)
         bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
         names, starts, counts = np.unique(bucket.astype(np.int32), return_index=True, return_counts=True)
         return pa.table({"part": pa.array([table.column("part")[0].as_py()] * len(names), pa.int32()), "bucket": names,
-                         "words": ["".join(words[a:a + n]) for a, n in zip(starts, counts)],
-                         "sizes": _lists(np.array([len(w) for w in words], np.int32), counts)})
+                         "words": [packed("".join(words[a:a + n]).encode()) for a, n in zip(starts, counts)],
+                         "sizes": [packed(sizes[a:a + n]) for a, n in zip(starts, counts)]},
+                        schema=pa.schema([("part", pa.int32()), ("bucket", pa.int32()), ("words", pa.binary()), ("sizes", pa.binary())]))
 
-    return parts.groupBy("part").applyInArrow(collect, "part int, bucket int, words string, sizes array<int>")
+    return parts.groupBy("part").applyInArrow(collect, "part int, bucket int, words binary, sizes binary")
 
 
 def encode_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -101,20 +108,19 @@ def encode_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         known: dict[str, list[int]] = {}
         ids, counts = [], []
         for joined, sizes in zip(table.column("words").to_pylist(), table.column("sizes").to_pylist()):
-            at, row = 0, []
-            for size in sizes:
+            joined, at, row = zstandard.decompress(joined).decode(), 0, []
+            for size in unpacked(sizes).tolist():
                 word = joined[at:at + size]
                 at += size
                 if word not in known:
                     known[word] = encoder.encode_ordinary(word)
                 row.append(known[word])
-            ids.append(np.array([i for w in row for i in w], np.int32))
-            counts.append(np.array([len(w) for w in row], np.int32))
-        kind = pa.list_(pa.int32())
+            ids.append(packed(np.array([i for w in row for i in w], np.int32)))
+            counts.append(packed(np.array([len(w) for w in row], np.int32)))
         return pa.table({"part": table.column("part"), "bucket": table.column("bucket"),
-                         "ids": pa.array(ids, kind), "counts": pa.array(counts, kind)})
+                         "ids": pa.array(ids, pa.binary()), "counts": pa.array(counts, pa.binary())})
 
-    return words.groupBy("bucket").applyInArrow(encode, "part int, bucket int, ids array<int>, counts array<int>")
+    return words.groupBy("bucket").applyInArrow(encode, "part int, bucket int, ids binary, counts binary")
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], part_bytes: int = PART_BYTES) -> DataFrame:
@@ -131,8 +137,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], part_bytes: int = PAR
     def assemble(texts: pa.Table, encoded: pa.Table) -> pa.Table:
         found = [pre_tokens(t)[1] for t in texts.column("text").to_pylist()]
         encoded = encoded.sort_by("bucket")
-        flat = lambda name: pc.list_flatten(encoded.column(name)).to_numpy()
-        ids, counts = flat("ids"), flat("counts")
+        ids, counts = (np.concatenate([np.empty(0, np.int32), *map(unpacked, encoded.column(c).to_pylist())]) for c in ("ids", "counts"))
         _, word = np.unique(np.concatenate([*found, np.empty(0, np.uint64)]), return_inverse=True)
         begin = np.cumsum(counts) - counts
         tokens, at = [], 0
@@ -144,7 +149,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], part_bytes: int = PAR
             tokens.append(ids[places].astype("<u4").tobytes())
         return pa.table({"doc_id": texts.column("doc_id"), "tokens": pa.array(tokens, pa.binary())})
 
-    encoded = encode_words(distinct_words(parts, count), ranks)
+    encoded = encode_words(distinct_words(parts, max(1, count // 2)), ranks)
     return (parts.groupBy("part").cogroup(encoded.groupBy("part"))
             .applyInArrow(assemble, "doc_id long, tokens binary"))
 

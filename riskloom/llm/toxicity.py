@@ -98,6 +98,12 @@ def features(text: str, triggers: ahocorasick.Automaton) -> tuple[float, float,
     return math.log1p(sum(scores)), max(scores), math.log1p(sum(s > 0 for s in scores))
 
 
+def toxic_probability(x: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """A text without a matched clause is never more likely toxic than not."""
+    p = probability(x, model)
+    return np.where(x.any(1), p, np.minimum(p, 0.49))
+
+
 def word_starts(sample: DataFrame) -> DataFrame:
     """``start``, and the number of toxic and of other texts that have a word with it."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +164,7 @@ def scored(rows: DataFrame, weights: dict[str, float], model: np.ndarray | None)
         triggers = automaton(weights)
         for batch in batches:
             x = np.array([features(t, triggers) for t in batch.column(2).to_pylist()]).reshape(-1, 3)
-            p = np.zeros(len(x)) if model is None else probability(x, model)
+            p = np.zeros(len(x)) if model is None else toxic_probability(x, model)
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(x.tolist(), pa.list_(pa.float64())), pa.array(p)],
                                   [*KEY, "features", "score"])
 
@@ -188,6 +194,6 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -
     def clean(text):
         if not triggers:
             triggers.append(automaton(weights))
-        return text.map(lambda t: bool(probability(np.array([features(t or "", triggers[0])]), model)[0] < 0.5)).astype(bool)
+        return text.map(lambda t: bool(toxic_probability(np.array([features(t or "", triggers[0])]), model)[0] < 0.5)).astype(bool)
 
     return keyed(docs).where(clean("row.text")).select("row.*")
