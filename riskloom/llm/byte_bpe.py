@@ -79,15 +79,14 @@ def unpacked(data: bytes) -> np.ndarray:
 def distinct_words(parts: DataFrame, buckets: int) -> DataFrame:
     """One row per part and bucket: its distinct words in order of their hashes, joined, and their lengths; both packed."""
     def collect(table: pa.Table) -> pa.Table:
-        texts = table.column("text").to_pylist()
-        found = [pre_tokens(t) for t in texts]
-        hashes, first = np.unique(np.concatenate([h for _, h in found]), return_index=True)
-        ends = np.cumsum([len(h) for _, h in found])
-        owner = np.searchsorted(ends, first, side="right")
-        words = []
-        for doc, at in zip(owner.tolist(), (first - np.concatenate([[0], ends])[owner]).tolist()):
-            edges = found[doc][0]
-            words.append(texts[doc][edges[at]:edges[at + 1]])
+        found: dict[int, str] = {}
+        for text in table.column("text").to_pylist():
+            edges, hashes = pre_tokens(text)
+            for h, at in zip(*(x.tolist() for x in np.unique(hashes, return_index=True))):
+                if h not in found:
+                    found[h] = text[edges[at]:edges[at + 1]]
+        hashes = np.array(sorted(found), np.uint64)
+        words = [found[h] for h in hashes.tolist()]
         sizes = np.array([len(w) for w in words], np.int32)
         bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
         names, starts, counts = np.unique(bucket.astype(np.int32), return_index=True, return_counts=True)
@@ -138,12 +137,11 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], part_bytes: int = PAR
         found = [pre_tokens(t)[1] for t in texts.column("text").to_pylist()]
         encoded = encoded.sort_by("bucket")
         ids, counts = (np.concatenate([np.empty(0, np.int32), *map(unpacked, encoded.column(c).to_pylist())]) for c in ("ids", "counts"))
-        _, word = np.unique(np.concatenate([*found, np.empty(0, np.uint64)]), return_inverse=True)
+        distinct = np.unique(np.concatenate([np.unique(h) for h in found])) if found else np.empty(0, np.uint64)
         begin = np.cumsum(counts) - counts
-        tokens, at = [], 0
+        tokens = []
         for hashes in found:
-            w = word[at:at + len(hashes)]
-            at += len(hashes)
+            w = np.searchsorted(distinct, hashes)
             n = counts[w]
             places = np.arange(n.sum()) + np.repeat(begin[w] - (np.cumsum(n) - n), n)
             tokens.append(ids[places].astype("<u4").tobytes())
