@@ -74,16 +74,12 @@ def monitoring_kpis(joined: DataFrame, low_below: float = 0.60) -> DataFrame:
 def confusion_crosstab(joined: DataFrame, labels: list[str] | None = None) -> DataFrame:
     """Reviewer label by predicted label counts as a wide table, zero-filled.
 
-    The predicted labels become columns, so they are gathered first; that
-    set is the small label vocabulary, checked before it is used.
+    The predicted labels become columns, in order of their names; Spark limits how many
+    there may be (``spark.sql.pivotMaxValues``).
     """
     scored = joined.where(F.col("manual_label").isNotNull() & F.col("risk_label").isNotNull())
-    if labels is None:
-        found = scored.select("risk_label").distinct().limit(1001).collect()
-        if len(found) > 1000:
-            raise ValueError("too many distinct predicted labels for a wide crosstab")
-        labels = sorted(r[0] for r in found)
     wide = scored.groupBy("manual_label").pivot("risk_label", labels).agg(F.count(F.lit(1)))
+    labels = labels or wide.columns[1:]
     return wide.select("manual_label", *[F.coalesce(F.col(f"`{l}`"), F.lit(0)).cast("bigint").alias(l)
                                          for l in labels])
 

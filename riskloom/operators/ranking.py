@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from riskloom.functions.rules import is_high_risk
 from riskloom.functions.text import preview
 from riskloom.operators.joins import JOINED_CTE
+from riskloom.session import checkpoint_dir
 from riskloom.operators.metrics import daily_high_risk, image_type_mix
 
 
@@ -46,7 +47,10 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
             yield pa.RecordBatch.from_arrays(batch.columns + [idx], schema=batch.schema.append(
                 pa.field("_local_rank", pa.int64(), False)))
 
-    local = ranged.mapInArrow(_number_batches, schema)
+    # Stored once: range boundaries are sampled anew each time that a plan runs, and sizes
+    # and ranks must come from the same ones.
+    checkpoint_dir(spark)
+    local = ranged.mapInArrow(_number_batches, schema).checkpoint()
     # One row per partition: a table bounded by the partition count.
     sizes = local.groupBy("_part").agg(F.max("_local_rank").alias("_size"))
     offsets = sizes.select(
@@ -73,15 +77,14 @@ def review_order() -> list[Column]:
 
 def review_queue(joined: DataFrame) -> DataFrame:
     """Every post ranked by label (alphabetical, nulls last), score descending, then id."""
-    cols = joined.select("content_id", "risk_label", "risk_score", "recommended_action", "reports",
-                         "review_status", "post_text", "ocr_text")
-    ranked = global_rank(cols, review_order())
-    return ranked
+    texts = joined.select("content_id", "review_status", "post_text", "ocr_text")
+    return review_queue_rows(joined).join(texts, "content_id")
 
 
 def review_queue_rows(joined: DataFrame) -> DataFrame:
-    return review_queue(joined).select("rank", "content_id", "risk_label", "risk_score",
-                                       "recommended_action", "reports")
+    """The queue without its texts."""
+    columns = ["content_id", "risk_label", "risk_score", "recommended_action", "reports"]
+    return global_rank(joined.select(*columns), review_order()).select("rank", *columns)
 
 
 def riskiest_case(joined: DataFrame, n: int = 1) -> DataFrame:

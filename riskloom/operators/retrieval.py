@@ -36,9 +36,9 @@ from riskloom.functions.text import format_time
 
 ALL_LABELS = "\u0000*"
 # Aligned bucket sizes in seconds, coarse to fine; each divides the one before.
-_LEVELS = (86400 * 1024, 86400 * 32, 86400, 3600, 60, 1)
-# Bounds that close a half-open window (1970 to beyond 2200).
-_OPEN_LO, _OPEN_HI = 0, 1 << 33
+_LEVELS = (86400 * 16384, 86400 * 1024, 86400 * 32, 86400, 3600, 60, 1)
+# Bounds that close a half-open window: all timestamps, years 1 to 9999.
+_OPEN_LO, _OPEN_HI = -62_135_596_800, 253_402_300_800
 
 
 def default_k(top_k: Column, default: int = 5) -> Column:

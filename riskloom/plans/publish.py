@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.text import humanize, preview
+from riskloom.functions.text import combined_text, humanize, preview
 from riskloom.operators import metrics, ranking
-from riskloom.operators.features import combined_texts
 from riskloom.operators.joins import load_joined, load_snapshot
 from riskloom.plans.outputs import output_dir
 from riskloom.sources import ingest, media, predictions, sinks
@@ -44,9 +43,8 @@ def export_feature_csv(spark: SparkSession, root: str, out_dir: str | None = Non
     """Write the feature table with predictions as CSV and return the rows read back from it."""
     out = out_dir or output_dir(spark, "export_feature_csv", root)
     joined = load_joined(spark, root)
-    rows = joined.select("content_id", "risk_label", "risk_score", "recommended_action", "manual_label") \
-        .join(combined_texts(joined), "content_id") \
-        .select("content_id", "combined_text", "manual_label", "risk_label", "risk_score", "recommended_action")
+    rows = joined.select("content_id", combined_text().alias("combined_text"), "manual_label", "risk_label", "risk_score",
+                         "recommended_action")
     sinks.export_csv(rows, f"{out}/features_csv")
     return sinks.read_csv_export(spark, f"{out}/features_csv", rows.schema)
 
