@@ -122,12 +122,26 @@ def encode_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return words.groupBy("bucket").applyInArrow(encode, "part int, bucket int, ids binary, counts binary")
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], part_bytes: int = PART_BYTES) -> DataFrame:
+def token_table(ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes of each token id."""
+    table = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        table[rank] = token
+    return table
+
+
+def joined_bytes(tokens: bytes, table: list[bytes]) -> bytes:
+    return b"".join([table[i] for i in np.frombuffer(tokens, "<u4").tolist()])
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], part_bytes: int = PART_BYTES, decode: bool = False) -> DataFrame:
     """``doc_id`` and ``tokens`` of every row: token ids as unsigned 32-bit little-endian integers.
 
     The result equals encoding each whole text at once, without special tokens. Null and
     empty texts have no tokens; repeated rows are each encoded; other columns are ignored.
+    With ``decode``, ``decoded`` has the bytes that the ids stand for.
     """
+    table = docs.sparkSession.sparkContext.broadcast(token_table(ranks)) if decode else None
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / part_bytes))
@@ -145,25 +159,24 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], part_bytes: int = PAR
             n = counts[w]
             places = np.arange(n.sum()) + np.repeat(begin[w] - (np.cumsum(n) - n), n)
             tokens.append(ids[places].astype("<u4").tobytes())
-        return pa.table({"doc_id": texts.column("doc_id"), "tokens": pa.array(tokens, pa.binary())})
+        out = {"doc_id": texts.column("doc_id"), "tokens": pa.array(tokens, pa.binary())}
+        if table:
+            out["decoded"] = pa.array([joined_bytes(t, table.value) for t in tokens], pa.binary())
+        return pa.table(out)
 
     encoded = encode_words(distinct_words(parts, max(1, count // 2)), ranks)
     return (parts.groupBy("part").cogroup(encoded.groupBy("part"))
-            .applyInArrow(assemble, "doc_id long, tokens binary"))
+            .applyInArrow(assemble, "doc_id long, tokens binary" + ", decoded binary" * decode))
 
 
 def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` with ``decoded``: the bytes that ``tokens`` stand for. Null tokens give null."""
-    table = [b""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        table[rank] = token
-    shared = encoded.sparkSession.sparkContext.broadcast(table)
+    shared = encoded.sparkSession.sparkContext.broadcast(token_table(ranks))
     names = encoded.columns
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value
         for batch in batches:
-            texts = [None if t is None else b"".join([token[i] for i in np.frombuffer(t, "<u4").tolist()])
+            texts = [None if t is None else joined_bytes(t, shared.value)
                      for t in batch.column(names.index("tokens")).to_pylist()]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], [*names, "decoded"])
 
@@ -172,6 +185,6 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 def token_report(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Token count of each document, and digests of its token ids and of the text they decode to."""
-    return decode_tokens(encode_texts(docs, ranks), ranks).select(
+    return encode_texts(docs, ranks, decode=True).select(
         "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
