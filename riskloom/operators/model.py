@@ -17,6 +17,7 @@ vector handed to these transformers have a fixed size bound.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -30,6 +31,9 @@ from riskloom.functions.rules import route_action
 from riskloom.functions.text import combined_text, tokens, unigrams_and_bigrams
 from riskloom.operators import features
 
+#: Training rows that one task holds in memory over all iterations.
+ROWS_PER_TASK = 500_000
+
 
 # ---------------------------------------------------------------- split
 
@@ -174,9 +178,11 @@ def train_classifier(train_rows: DataFrame, weights: DataFrame, text: TextModel,
         weightCol="w", regParam=1.0 / (C * total_weight), elasticNetParam=0.0,
         standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
     )
-    # Each solver iteration is one aggregate over the cached rows; a task per
-    # core keeps the per-iteration scheduling cost low.
-    data = data.repartition(data.sparkSession.sparkContext.defaultParallelism).persist()
+    # Each solver iteration is one aggregate over the cached rows. A task per core keeps
+    # its scheduling cost low; beyond ROWS_PER_TASK rows each, there are more tasks.
+    rows = weights.agg(F.sum("n")).first()[0]
+    tasks = max(data.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+    data = data.repartition(tasks).persist()
     try:
         model = lr.fit(data)
     finally:

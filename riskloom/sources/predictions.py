@@ -15,6 +15,7 @@ from riskloom.functions.rules import route_action
 from riskloom.schemas import PREDICTION_COLUMNS
 from riskloom.sources.ingest import load_content
 from riskloom.sources.tables import scan_table
+from riskloom.sources.versions import store, stored
 
 
 def current_predictions(score_log: DataFrame, content: DataFrame) -> DataFrame:
@@ -47,54 +48,36 @@ def load_predictions(spark: SparkSession, root: str, content: DataFrame | None =
     return current_predictions(scan_table(spark, root, "score_log"), content)
 
 
-def merge_predictions(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
+def merge_predictions(existing: DataFrame | None, incoming: DataFrame, content: DataFrame) -> DataFrame:
     """Upsert by content_id: a post's newer score replaces its older one.
 
     Rows are ranked by the same key as the score log (newest, highest,
-    smallest label), so merging the same input twice changes nothing.
+    smallest label), so merging the same input twice changes nothing. The
+    reviewers' label is always the one that ``content`` has now.
     """
-    cols = PREDICTION_COLUMNS
-    rows = incoming.select(*cols)
+    rows = incoming.select(*PREDICTION_COLUMNS)
     if existing is not None:
-        rows = existing.select(*cols).unionByName(rows)
+        rows = existing.select(*PREDICTION_COLUMNS).unionByName(rows)
     order_key = F.struct(
         (-F.unix_micros(F.col("scored_at"))).alias("newest"),
         (-F.col("risk_score")).alias("highest"),
         F.col("risk_label").alias("label"),
     )
-    payload = [c for c in cols if c != "content_id"]
+    payload = [c for c in PREDICTION_COLUMNS if c not in ("content_id", "manual_label")]
     best = rows.groupBy("content_id").agg(F.min_by(F.struct(*payload), order_key).alias("p"))
-    return best.select("content_id", *[F.col(f"p.{c}").alias(c) for c in payload])
+    return best.join(content.select("content_id", "manual_label"), "content_id") \
+        .select("content_id", "manual_label", *[F.col(f"p.{c}").alias(c) for c in payload])
 
 
-def upsert_table(spark: SparkSession, merged_source: DataFrame, target: str) -> DataFrame:
-    """Replace ``target`` with ``merged_source`` through a staging copy.
+def upsert_predictions(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Merge the score log into the stored predictions table and return it.
 
-    Spark cannot overwrite a path it is reading, and a merge reads its
-    target; staging first also means a stop mid-write leaves the old table
-    or a staging copy, never a half-merged target that a rerun would trust.
+    The merged table is a new version, so a stop leaves the earlier one in use.
     """
-    staging = target.rstrip("/") + "__staging"
-    merged_source.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
-
-
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
-def upsert_predictions(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Merge the score log into the stored predictions table and return it."""
     target = f"{out_dir}/predictions"
-    incoming = load_predictions(spark, root)
-    merged = merge_predictions(read_if_exists(spark, target), incoming)
-    return upsert_table(spark, merged, target).select(*PREDICTION_COLUMNS)
+    content = load_content(spark, root)
+    merged = merge_predictions(stored(spark, target), load_predictions(spark, root, content), content)
+    return store(merged, target).select(*PREDICTION_COLUMNS)
 
 
 # DuckDB statement of the predictions table, over views named content and score_log.

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import datetime
 import os
+import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from riskloom.schemas import POSTS
 from riskloom.sources import sinks
 from riskloom.sources.tables import scan_table
 from riskloom.streaming import jobs
+from riskloom.streaming.state import PostState
 
 from conftest import canon, data_dir, duck_rows
 
@@ -47,6 +54,61 @@ def test_stream_daily_counts_match_the_batch_rule(spark, tmp_path):
     assert canon(got) == canon(expected)
 
 
+@pytest.fixture
+def moving_post(spark, tmp_path):
+    """Two made-up deliveries of one post, the second of which moves it to the next day, and another post."""
+    one = scan_table(spark, data_dir("sf0.001"), "posts").where(
+        "post_text is not null and ocr_text is not null and image_type is not null and category is not null"
+        " and views is not null and reports is not null and manual_label is not null").limit(1).drop("content_id", "timestamp", "ingested_at")
+    folder = tmp_path / "posts.parquet"
+    for n, rows in enumerate(["('c1', '2026-09-01 10:00:00', timestamp'2026-09-01 10:01:00'), ('c2', '2026-09-01 11:00:00', timestamp'2026-09-01 11:01:00')",
+                              "('c1', '2026-09-02 10:00:00', timestamp'2026-09-02 10:01:00')"]):
+        times = spark.sql(f"select * from values {rows} as t(content_id, timestamp, ingested_at)")
+        one.crossJoin(times).select(POSTS.names).coalesce(1).write.mode("append").parquet(str(folder))
+        time.sleep(0.05 if n else 1.1)  # files are read in the order of their times
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("stopped", ["before the state", "after the state", "before the commit"])
+def test_a_stopped_batch_is_counted_once(spark, tmp_path, moving_post, monkeypatch, stopped):
+    scores = spark.sql("select 'c1' content_id, 'spam' risk_label, 0.9D risk_score, timestamp'2026-09-03' scored_at")
+    run = lambda: jobs.stream_daily(spark, jobs.posts_source(moving_post), scores, str(tmp_path / "out")).collect()
+    if stopped == "before the commit":
+        run()
+        commits = tmp_path / "out" / "_checkpoint" / "commits"
+        for name in ("1", ".1.crc"):
+            (commits / name).unlink()
+    else:
+        add = PostState.add
+
+        def stop(state, rows, epoch):
+            if epoch == 0 or stopped == "after the state":
+                add(state, rows, epoch)
+            if epoch == 1:
+                raise RuntimeError("stopped")
+
+        with monkeypatch.context() as patched:
+            patched.setattr(PostState, "add", stop)
+            with pytest.raises(StreamingQueryException):
+                run()
+    expected = [(datetime.date(2026, 9, 1), 1), (datetime.date(2026, 9, 2), 1)]
+    assert sorted(map(tuple, run())) == expected
+    assert sorted(map(tuple, run())) == expected
+
+
+def test_state_reads_the_same_after_merging(spark, tmp_path):
+    schema = StructType.fromDDL("content_id string, ingested_at timestamp, n long")
+    state = PostState(spark, str(tmp_path / "state"), schema, merge_every=2)
+    at = datetime.datetime(2026, 9, 1)
+    for epoch in range(6):
+        rows = [("a", at + datetime.timedelta(hours=epoch), epoch), (f"b{epoch}", at, epoch)]
+        state.add(spark.createDataFrame(rows, schema), epoch)
+        state.add(spark.createDataFrame(rows, schema), epoch)
+        got = {r["content_id"]: r["n"] for r in state.read().collect()}
+        assert got == {"a": epoch} | {f"b{e}": e for e in range(epoch + 1)}
+    assert {r["content_id"]: r["n"] for r in state.read(before=5).collect()}["a"] == 4
+
+
 def test_csv_export_round_trips_awkward_text(spark, tmp_path):
     # Made-up values holding separators, quotes, line breaks and edge spaces.
     rows = [("a", 'comma, "quoted"\nsecond line', 0.5), ("b", "  padded  ", None), ("c", "café ✓", 1.0)]
