@@ -35,6 +35,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.text import format_time
 
 ALL_LABELS = "\u0000*"
+#: Posts per wanted hit that an approximate search scores by all terms.
+PROPOSED = 10
 # Aligned bucket sizes in seconds, coarse to fine; each divides the one before.
 _LEVELS = (86400 * 16384, 86400 * 1024, 86400 * 32, 86400, 3600, 60, 1)
 # Bounds that close a half-open window: all timestamps, years 1 to 9999.
@@ -159,7 +161,7 @@ def top_k_search(
     postings: DataFrame,
     candidates: DataFrame,
     broadcast_terms: int = 2_000_000,
-    scorer=None,
+    cover: float = 1.0,
     method: str = "join",
     doc_freq: DataFrame | None = None,
     n_docs: int | None = None,
@@ -176,6 +178,10 @@ def top_k_search(
     query); "scan" scores every post against a broadcast query block
     (queries whose terms occur in nearly every post).
 
+    With ``cover`` below 1 the join method is approximate: only the leading terms of a
+    query propose posts, and the best ``PROPOSED`` times k of them are scored by all terms.
+    Some posts may be missed; similarities stay exact.
+
     Returns qid, rank, content_id, similarity (rounded to 4 places).
     """
     specs = specs.select("qid", "k", "label", "lo", "hi", "exclude").where(F.col("k") > 0)
@@ -185,8 +191,6 @@ def top_k_search(
                             F.lit(0.0).alias("similarity")).where(F.lit(False))
     k_max = int(k_max)
     cand = candidates.select("content_id", "risk_label", F.unix_seconds("timestamp").alias("t"))
-    spec_cols = F.broadcast(specs)
-
     def eligible(df: DataFrame) -> DataFrame:
         ok = (
             (F.col("label").isNull() | (F.col("risk_label") == F.col("label")))
@@ -194,7 +198,7 @@ def top_k_search(
             & (F.col("hi").isNull() | (F.col("t") < F.col("hi")))
             & (F.col("exclude").isNull() | (F.col("content_id") != F.col("exclude")))
         )
-        return df.join(spec_cols, "qid").where(ok)
+        return df.join(specs, "qid").where(ok)
 
     if method == "auto":
         method = choose_method(query_vecs, doc_freq, n_docs, specs.count())
@@ -204,10 +208,8 @@ def top_k_search(
         return _rank(merged, specs, k_max)
 
     scored = []
-    for block in _blocks(query_vecs.select("qid", "term_id", "weight"), broadcast_terms):
-        if scorer is not None:
-            scored.append(scorer(block, postings))
-            continue
+    query_vecs = query_vecs.select("qid", "term_id", "weight")
+    for block in _blocks(query_vecs if cover >= 1 else leading_terms(query_vecs, cover), broadcast_terms):
         prod = postings.join(F.broadcast(block.withColumnRenamed("weight", "qw")), "term_id") \
             .select("qid", "content_id", (F.col("weight") * F.col("qw")).alias("p"))
         sums = prod.groupBy("qid", "content_id").agg(F.sum("p").alias("similarity"))
@@ -216,6 +218,9 @@ def top_k_search(
     for more in scored[1:]:
         positives = positives.unionByName(more)
     positives = eligible(positives.join(cand, "content_id")).select("qid", "content_id", "similarity")
+    if cover < 1:
+        best = Window.partitionBy("qid").orderBy(F.desc("similarity"), "content_id")
+        positives = positives.withColumn("r", F.row_number().over(best)).where(F.col("r") <= PROPOSED * k_max).drop("r")
 
     want = specs.select("qid", (F.col("k") + F.when(F.col("exclude").isNotNull(), 1).otherwise(0)).alias("want"),
                         "label", "lo", "hi")
@@ -224,13 +229,30 @@ def top_k_search(
     pads = eligible(pads.join(cand, "content_id")).select("qid", "content_id", F.lit(0.0).alias("similarity"))
 
     merged = positives.unionByName(pads).groupBy("qid", "content_id").agg(F.max("similarity").alias("similarity"))
-    return _rank(merged, specs, k_max)
+    return _rank(merged if cover >= 1 else exact_scores(merged, query_vecs, postings), specs, k_max)
+
+
+def leading_terms(query_vecs: DataFrame, cover: float) -> DataFrame:
+    """The heaviest terms of each query that make up the share ``cover`` of its squared length.
+
+    These are its rarest terms, so the long posting lists of common words are not read.
+    """
+    heavier = Window.partitionBy("qid").orderBy(F.desc("weight"), "term_id").rowsBetween(Window.unboundedPreceding, -1)
+    return (query_vecs.withColumn("heavier", F.coalesce(F.sum(F.col("weight") * F.col("weight")).over(heavier), F.lit(0.0)))
+            .where(F.col("heavier") < cover).drop("heavier"))
+
+
+def exact_scores(pairs: DataFrame, query_vecs: DataFrame, postings: DataFrame) -> DataFrame:
+    """The similarity of each pair of ``qid`` and ``content_id`` over all terms, 0 without a shared one."""
+    terms = pairs.select("qid", "content_id").join(query_vecs.withColumnRenamed("weight", "qw"), "qid", "left")
+    return (terms.join(postings.select("content_id", "term_id", "weight"), ["content_id", "term_id"], "left")
+            .groupBy("qid", "content_id").agg(F.sum(F.coalesce(F.col("weight") * F.col("qw"), F.lit(0.0))).alias("similarity")))
 
 
 def _rank(merged: DataFrame, specs: DataFrame, k_max: int) -> DataFrame:
     order = Window.partitionBy("qid").orderBy(F.round("similarity", 9).desc(), F.col("content_id").asc())
     ranked = merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k_max)
-    ranked = ranked.join(F.broadcast(specs.select("qid", "k")), "qid").where(F.col("rank") <= F.col("k"))
+    ranked = ranked.join(specs.select("qid", "k"), "qid").where(F.col("rank") <= F.col("k"))
     return ranked.select("qid", F.col("rank").cast("int").alias("rank"), "content_id",
                          F.round("similarity", 4).alias("similarity"))
 

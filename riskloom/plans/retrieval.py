@@ -91,12 +91,12 @@ def request_specs(requests: DataFrame, use_filters: bool) -> DataFrame:
     )
 
 
-def _search(index: SearchIndex, requests: DataFrame, use_filters: bool, scorer=None) -> DataFrame:
+def _search(index: SearchIndex, requests: DataFrame, use_filters: bool, cover: float = 1.0) -> DataFrame:
     specs = request_specs(requests, use_filters).where(F.col("reason").isNull())
     qvecs = features.text_vectors(requests.withColumnRenamed("query_id", "qid"), "qid", F.col("query"),
                                   index.vocab)
-    method = "join" if scorer is not None else "auto"
-    hits = top_k_search(qvecs, specs, index.postings, index.snapshot.joined, scorer=scorer, method=method,
+    method = "join" if cover < 1 else "auto"
+    hits = top_k_search(qvecs, specs, index.postings, index.snapshot.joined, cover=cover, method=method,
                         doc_freq=index.vocab, n_docs=index.n_docs)
     return with_hit_columns(hits, index.snapshot.joined).select(
         F.col("qid").alias("query_id"), "rank", "content_id", "similarity", *HIT_COLUMNS)
@@ -112,11 +112,9 @@ def filtered_search(spark: SparkSession, root: str) -> DataFrame:
     return _search(load_index(spark, root), search_requests(spark, root), use_filters=True)
 
 
-def approx_search(spark: SparkSession, root: str, per_term: int = 2000) -> DataFrame:
-    """Filtered search whose candidates come from truncated posting lists, rescored exactly."""
-    from riskloom.operators.approx import truncated_scorer
-    return _search(load_index(spark, root), search_requests(spark, root), use_filters=True,
-                   scorer=truncated_scorer(per_term))
+def approx_search(spark: SparkSession, root: str, cover: float = 0.9) -> DataFrame:
+    """Filtered search in which only the rarest terms of a request propose posts; similarities are exact."""
+    return _search(load_index(spark, root), search_requests(spark, root), use_filters=True, cover=cover)
 
 
 def approx_nearest_neighbours(spark: SparkSession, root: str, k: int = 5) -> DataFrame:

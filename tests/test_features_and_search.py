@@ -130,23 +130,38 @@ def test_join_and_scan_methods_return_the_same_hits(spark):
 
 
 def test_approx_search_keeps_nine_tenths_of_exact_hits(spark):
-    from collections import Counter
+    from collections import Counter, defaultdict
 
     from conftest import data_dir
     from riskloom.plans import retrieval as jobs
 
     root = data_dir("sf0.001")
     exact = jobs.filtered_search(spark, root).select("query_id", "content_id", "similarity").collect()
-    # Lists cut to 50 postings per term, far below the corpus size, so truncation is exercised.
-    approx = jobs.approx_search(spark, root, per_term=50).select("query_id", "content_id", "similarity").collect()
+    approx = jobs.approx_search(spark, root).select("query_id", "content_id", "similarity").collect()
     kth = {}
     for r in exact:
         kth[r.query_id] = min(kth.get(r.query_id, 2.0), r.similarity)
     need = Counter(r.query_id for r in exact)
-    true_sim = {(r.query_id, r.content_id): r.similarity for r in exact}
-    hits = Counter(r.query_id for r in approx if r.query_id in kth and r.similarity >= kth[r.query_id])
-    matched = sum(min(need[q], hits[q]) for q in need)
-    assert matched >= 0.9 * sum(need.values())
+    assert Counter(r.query_id for r in approx) == need
+    hits = Counter(r.query_id for r in approx if r.similarity >= kth[r.query_id])
+    assert sum(min(need[q], hits[q]) for q in need) >= 0.9 * sum(need.values())
+
+    # Every reported similarity, zeros included, against a product of the whole vectors.
+    index = jobs.load_index(spark, root)
+    requests = jobs.search_requests(spark, root).withColumnRenamed("query_id", "qid")
+    posts, queries = defaultdict(dict), defaultdict(dict)
+    for r in index.postings.collect():
+        posts[r.content_id][r.term_id] = r.weight
+    for r in features.text_vectors(requests, "qid", F.col("query"), index.vocab).collect():
+        queries[r.qid][r.term_id] = r.weight
     for r in approx:
-        if (r.query_id, r.content_id) in true_sim:
-            assert r.similarity == true_sim[(r.query_id, r.content_id)]
+        true = sum(w * posts[r.content_id].get(t, 0.0) for t, w in queries[r.query_id].items())
+        assert abs(r.similarity - true) < 6e-5
+
+
+def test_leading_terms_cover_the_share(spark):
+    from riskloom.operators.retrieval import leading_terms
+
+    rows = [(1, 1, 0.9), (1, 2, 0.3), (1, 3, 0.316), (2, 1, 0.7071), (2, 2, 0.7071), (3, 9, 1.0)]
+    got = leading_terms(spark.createDataFrame(rows, "qid long, term_id int, weight double"), 0.7).collect()
+    assert sorted((r.qid, r.term_id) for r in got) == [(1, 1), (2, 1), (2, 2), (3, 9)]
