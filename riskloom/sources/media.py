@@ -15,7 +15,11 @@ DEFAULT_MEDIA_ROOT = "file:/mnt/media/"
 
 
 def list_media_folder(spark: SparkSession, folder: str, pattern: str = "*.jpg") -> DataFrame:
-    """(path, length) of every file below ``folder``; the bytes stay unread."""
+    """(path, length) of every file below ``folder`` that is not empty; the bytes stay unread.
+
+    Spark's file sources leave out files without content, so an image whose file is empty
+    counts as missing here. A stored listing with such files reports them with length 0.
+    """
     return (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
             .option("recursiveFileLookup", "true").load(folder).select("path", "length"))
 
