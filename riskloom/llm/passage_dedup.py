@@ -1,44 +1,160 @@
-"""Remove passages that repeat earlier text, found by hashing lines and their sentences."""
+"""Remove passages that repeat earlier text, wherever in a sentence they begin and end.
+
+Runs of 13 words are hashed, and of every 13 neighbouring runs the one with the smallest
+hash is an anchor. The choice depends on nothing but these words, so a passage of 25 words
+or more has the same anchors wherever it is pasted. One aggregation finds the earliest
+document of each anchor. Anchors of a passage touch each other; up to 12 words before the
+first and behind the last are compared by one byte each, which travels with the anchor.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.repeats import SENTENCES, covered_segments, later_occurrences, runs, segments, without
-from riskloom.llm.rows import KEY, keyed, unpacked
+from riskloom.llm.repeats import without
+from riskloom.llm.rows import KEY, keyed, texts, unpacked
+from riskloom.llm.words import run_hashes, spaced_words
 
 MIN_WORDS = 25
+RUN = 13
+AROUND = RUN - 1
+#: A passage that reaches only so few words into a neighbouring sentence does so by chance.
+CHANCE = 3
+_OFFSETS = np.concatenate([np.arange(-AROUND, 0), np.arange(RUN, RUN + AROUND)])
+
+
+def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of the chosen runs; none in texts too short for a passage."""
+    runs = run_hashes(words, tuple(range(RUN)))
+    if len(runs) < RUN:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    least = np.lib.stride_tricks.sliding_window_view(runs, RUN).argmin(1)
+    chosen = np.zeros(len(runs), bool)
+    chosen[np.arange(len(least)) + least] = True
+    at = np.flatnonzero(chosen)
+    return at, runs[at]
+
+
+def neighbours(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The values of the words before and behind each anchor; 0 outside the text."""
+    return np.pad(values, AROUND)[at[:, None] + _OFFSETS + AROUND]
+
+
+def tags(words: np.ndarray) -> np.ndarray:
+    """One byte per word, never 0."""
+    return (words % np.uint64(255) + np.uint64(1)).astype(np.uint8)
+
+
+def reach(same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many words agree without a gap before and behind each anchor."""
+    return (np.logical_and.accumulate(same[:, AROUND - 1::-1], 1).sum(1),
+            np.logical_and.accumulate(same[:, AROUND:], 1).sum(1))
+
+
+def repeated_words(words: np.ndarray, earlier: list[bytes]) -> np.ndarray:
+    """For each word: does it repeat text of earlier documents or an earlier place of its own."""
+    edges = np.zeros(len(words) + 1, np.int64)
+
+    def cover(start: np.ndarray, stop: np.ndarray) -> None:
+        np.add.at(edges, np.minimum(start, stop), 1)
+        np.add.at(edges, stop, -1)
+
+    if len(earlier):
+        found = np.frombuffer(b"".join(earlier), np.uint8).reshape(len(earlier), -1)
+        at, around = found[:, :4].copy().view("<i4")[:, 0].astype(np.int64), found[:, 4:]
+        before, behind = reach((neighbours(tags(words), at) == around) & (around > 0))
+        cover(at - before, at + RUN + behind)
+    at, runs = anchors(words)
+    _, first, which = np.unique(runs, return_index=True, return_inverse=True)
+    again = first[which] < np.arange(len(at))
+    if again.any():
+        at, origin = at[again], at[first[which]][again]
+        own = neighbours(words, at)
+        before, behind = reach((own == neighbours(words, origin)) & (own > 0))
+        cover(np.maximum(at - before, origin + RUN + behind), at + RUN + behind)
+    return edges[:-1].cumsum() > 0
+
+
+def passages(text: str, earlier: list[bytes], min_words: int) -> list[tuple[int, int]]:
+    """Start and end of each repeated passage, with the white space behind it."""
+    starts, stops, words = spaced_words(text)
+    covered = repeated_words(words, earlier)
+    turns = np.flatnonzero(np.diff(np.concatenate([[False], covered, [False]]).view(np.int8))).tolist()
+
+    def begins(i: int) -> bool:
+        """Whether a sentence or line begins with this word."""
+        return i in (0, len(words)) or text[stops[i - 1] - 1] in ".!?" or "\n" in text[stops[i - 1]:starts[i]]
+
+    out = []
+    for a, b in zip(turns[::2], turns[1::2]):
+        if b - a < min_words:
+            continue
+        if not begins(a):
+            a = next((i for i in range(a + CHANCE, a, -1) if begins(i)), a)
+        if not begins(b):
+            b = next((i for i in range(b - CHANCE, b) if begins(i)), b)
+        if b - a >= min_words:
+            out.append((int(starts[a]), int(starts[b]) if b < len(words) else len(text)))
+    return out
+
+
+def earlier_anchors(docs: DataFrame) -> DataFrame:
+    """``key``, ``text_hash``, ``earlier``: anchors that a document with a smaller key has too.
+
+    Each is the position as four bytes, then the tags of the words around the anchor there.
+    """
+    def find(batches: Iterator[pa.RecordBatch], around: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text_hash, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                words = spaced_words(text)[2]
+                at, runs = anchors(words)
+                if not len(at):
+                    continue
+                held = neighbours(tags(words), at) if around else at.astype("<i4")
+                width = held.nbytes // len(at)
+                fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(at), [None, pa.py_buffer(held.tobytes())])
+                names = ["key", "text_hash", "anchor", "held"]
+                yield pa.record_batch([pa.array(np.full(len(at), key)), pa.array(np.full(len(at), text_hash)),
+                                       pa.array(runs.view(np.int64)), fixed.cast(pa.binary())], names)
+
+    schema = "key long, text_hash long, anchor long, held binary"
+    first = (texts(docs).mapInArrow(lambda b: find(b, True), schema).groupBy("anchor")
+             .agg(F.min(F.struct("key", "held")).alias("first"), F.max("key").alias("last")).where("first.key < last")
+             .select("anchor", F.col("first.key").alias("first_key"), F.col("first.held").alias("around")))
+    return (texts(docs).mapInArrow(lambda b: find(b, False), schema).join(first, "anchor").where("key > first_key")
+            .groupBy(*KEY).agg(F.collect_set(F.concat("held", "around")).alias("earlier")))
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Rows of ``docs`` with repeated passages cut from ``text``, and the cuts in ``removed_passages``.
 
-    The units are lines, cut further at sentence ends, because shared passages often
-    begin or end within a line. The earliest document (by id) keeps a unit; in every
-    other place it is repeated. A run of neighbouring repeated units is a passage and
-    goes if it has at least ``min_words`` words, so short phrases that many clean texts
+    A passage is a stretch of at least ``min_words`` words that occurs in an earlier
+    document (by id) or earlier in the same one; letter case and white space don't count.
+    Passages of fewer than 25 words may be missed. Shorter phrases that many clean texts
     use stay. ``removed_passages`` has the spans as offsets in the original text, end
     exclusive.
 
+    One passage end in about 256 takes a word too many, because the words at the ends are
+    compared by one byte.
+
     Null, empty and unrepeated texts stay as they are. Rows without an id rank by the
     hash of their text; rows that repeat an id never cut each other. Other columns pass
     through; a column named ``removed_passages`` is replaced.
     """
     @F.pandas_udf("text string, removed array<struct<start:int,stop:int>>")
-    def cut(text: pd.Series, covered: pd.Series) -> pd.DataFrame:
+    def cut(text: pd.Series, earlier: pd.Series) -> pd.DataFrame:
         out = []
-        for t, ranges in zip(text, covered):
-            if t is None or ranges is None or not len(ranges):
-                out.append((t, []))
-                continue
-            units = segments(t, SENTENCES)
-            spans = [(units[a][0], units[b][1]) for a, b in runs(covered_segments(ranges, len(units)))]
-            spans = [(a, b) for a, b in spans if len(t[a:b].split()) >= min_words]
-            out.append((without(t, spans), [{"start": a, "stop": b} for a, b in spans]))
+        for t, found in zip(text, earlier):
+            spans = [] if t is None else passages(t, [] if found is None else list(found), min_words)
+            out.append((without(t, spans) if spans else t, [{"start": a, "stop": b} for a, b in spans]))
         return pd.DataFrame(out, columns=["text", "removed"])
 
-    done = (keyed(docs).join(later_occurrences(docs, SENTENCES, 1), KEY, "left")
-            .withColumn("cut", cut(F.col("row.text"), F.col("covered"))))
+    done = (keyed(docs).join(earlier_anchors(docs), KEY, "left")
+            .withColumn("cut", cut(F.col("row.text"), F.col("earlier"))))
     return unpacked(done, docs.columns, text=F.col("cut.text"), removed_passages=F.col("cut.removed"))

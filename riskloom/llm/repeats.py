@@ -1,6 +1,6 @@
 """Find stretches of text that occur earlier in the corpus.
 
-A text is cut into segments (lines or sentences). Every window of consecutive
+A text is cut into segments, such as lines. Every window of consecutive
 segments gets a 128-bit digest; one aggregation finds the earliest document of
 each digest. Digests travel, texts don't, and the aggregation combines on the
 map side, so a passage that a third of all documents share costs one row per
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from riskloom.llm.rows import KEY, texts
 
 LINES = r"[^\n]*\n|[^\n]+\Z"
-SENTENCES = r"[^.!?\n]*(?:[.!?]+\s*|\n\s*)|[^.!?\n]+\Z"
 _SCHEMA = "key long, text_hash long, position int, own_first int, high long, low long"
 
 

@@ -18,6 +18,12 @@ def _letters() -> tuple[np.ndarray, np.ndarray]:
     return word, lower
 
 
+@functools.cache
+def _white_space() -> np.ndarray:
+    """For each code point: does ``str.split`` part words there."""
+    return np.fromiter((chr(i).isspace() for i in range(0x110000)), bool, 0x110000)
+
+
 @functools.lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = np.uint64(pow(int(_BASE), -1, 2 ** 64))
@@ -49,6 +55,13 @@ def word_hashes(text: str) -> np.ndarray:
     return span_hashes(lower[codes], edges[::2], edges[1::2])
 
 
+def spaced_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, stop and 64-bit hash of each word between white space, ignoring letter case."""
+    codes = code_points(text)
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], _white_space()[codes], [True]]).view(np.int8)))
+    return edges[::2], edges[1::2], span_hashes(_letters()[1][codes], edges[::2], edges[1::2])
+
+
 def run_hashes(words: np.ndarray, offsets: tuple[int, ...]) -> np.ndarray:
     """A hash of the words at ``offsets`` from each position at which all of them exist."""
     n = len(words) - max(offsets)
