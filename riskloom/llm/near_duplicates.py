@@ -53,7 +53,7 @@ def signature(runs: np.ndarray) -> bytes:
 
 
 def signed_texts(docs: DataFrame, words: int) -> DataFrame:
-    """``text_hash``, smallest ``key`` and ``signature`` of each distinct text; none without words."""
+    """``text_hash``, smallest ``key`` and ``signature`` of each distinct text; the signature is null without words."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = (shingles(t, words) for t in batch.column(2).to_pylist())
@@ -61,7 +61,7 @@ def signed_texts(docs: DataFrame, words: int) -> DataFrame:
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(signatures, pa.binary())],
                                   [*KEY, "signature"])
 
-    return (texts(docs).mapInArrow(sign, "key long, text_hash long, signature binary").where("signature is not null")
+    return (texts(docs.where("text is not null")).mapInArrow(sign, "key long, text_hash long, signature binary")
             .groupBy("text_hash").agg(F.min("key").alias("key"), F.first("signature").alias("signature")))
 
 
@@ -158,15 +158,15 @@ def near_duplicate_classes(docs: DataFrame, words: int = WORDS, least: float = L
     holds all rows that links and equal texts connect, and is named by its smallest key.
     ``links`` counts the other distinct texts that a text is linked to.
 
-    A text with fewer words than a run is one run. Null texts and texts without words are
-    each a class of their own. Rows that repeat id and text share a class; other columns
+    A text with fewer words than a run is one run. Texts without words are only alike if
+    they are equal. Rows with null texts are each a class of their own. Rows that repeat id and text share a class; other columns
     are ignored.
     """
     signed = signed_texts(docs, words).checkpoint()
     prefix = F.lit(prefix_length(least, RECALL))
     node = F.explode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(
         t, F.substring("signature", t * DEPTH + 1, prefix))))
-    below = signed.select(node.alias("node"), "text_hash", "signature")
+    below = signed.where("signature is not null").select(node.alias("node"), "text_hash", "signature")
     proposed = linked(cells(below, "node", SIGNATURE_BLOCK), alike_signatures(least))
     families = components(proposed.select("text_hash", "leader"))
 
