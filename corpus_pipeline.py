@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.llm.byte_bpe import encode_texts, read_ranks
 from riskloom.llm.decontamination import drop_contaminated
@@ -41,8 +42,9 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of each document that is left."""
-    return encode_texts(docs, read_ranks())
+    """Token ids of each document that is left, and a digest of the text that they decode to."""
+    return encode_texts(docs, read_ranks(), decode=True).select(
+        "doc_id", "tokens", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
