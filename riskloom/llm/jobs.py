@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.byte_bpe import read_ranks, token_report
 from riskloom.llm.decontamination import find_benchmark_passages
+from riskloom.llm.license_scan import license_report
 from riskloom.llm.line_dedup import drop_repeated_lines
 from riskloom.llm.near_duplicates import near_duplicate_classes
 from riskloom.llm.passage_dedup import drop_repeated_passages
@@ -75,3 +76,8 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
 def shards(spark: SparkSession, root: str) -> DataFrame:
     """Eight shards of near equal bytes."""
     return shard_report(read(spark, root, "documents"))
+
+
+def licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License names, notices and texts in every document."""
+    return license_report(read(spark, root, "documents"))
