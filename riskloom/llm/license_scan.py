@@ -13,6 +13,7 @@ only votes are shuffled, not words or texts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,6 +25,8 @@ LETTERS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 LONG = 4
 #: Share of a passage that must be found, and by how many words parts of it may be displaced.
 LEAST, DISPLACED = 0.7, 8
+#: Characters of all templates together; their runs of words go to every task.
+MOST_TEMPLATES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -69,19 +72,31 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), LETTERS), "")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def beside(items: Column, step: int, join: Callable[[Column, Column], Column]) -> Column:
+    """Join each item with the one ``step`` places on, which is null at the end."""
+    return F.zip_with(items, F.slice(items, step + 1, F.greatest(F.size(items) - step, F.lit(0))), join)
+
+
 def word_runs(rows: DataFrame) -> DataFrame:
     """The columns of ``rows`` but ``words``, with ``place`` and the hashes ``two`` and ``four`` of the words from there on."""
+    def both(a: Column, b: Column) -> Column:
+        return F.when(b.isNotNull(), F.xxhash64(a, b))
+
     kept = [c for c in rows.columns if c != "words"]
-    next_word = F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0)))
-    pairs = rows.select(*kept, F.zip_with("words", next_word, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))).alias("pairs"))
-    later = F.slice("pairs", 3, F.greatest(F.size("pairs") - 2, F.lit(0)))
-    both = pairs.select(*kept, F.zip_with("pairs", later, lambda a, b: F.struct(
-        a.alias("two"), F.when(b.isNotNull(), F.xxhash64(a, b)).alias("four"))).alias("runs"))
-    return both.select(*kept, F.posexplode("runs").alias("place", "run")).select(*kept, "place", "run.two", "run.four")
+    pairs = once(F.col("words"), lambda w: beside(w, 1, both))
+    runs = once(pairs, lambda p: beside(p, 2, lambda a, b: F.struct(a.alias("two"), both(a, b).alias("four"))))
+    return rows.select(*kept, F.posexplode(runs).alias("place", "run")).select(*kept, "place", "run.two", "run.four")
 
 
 def template_places(spark: SparkSession, templates: list[Template]) -> tuple[DataFrame, DataFrame]:
     """For each hash of two words and of four: the templates and places that have it."""
+    if sum(len(t.text) for t in templates) > MOST_TEMPLATES:
+        raise ValueError(f"templates have more than {MOST_TEMPLATES} characters; search for them in several calls")
     rows = spark.createDataFrame([(i, t.label, t.kind, t.text) for i, t in enumerate(templates)],
                                  "template int, label string, kind string, text string")
     rows = rows.withColumn("words", words(F.col("text"))).withColumn("size", F.size("words"))
@@ -102,12 +117,14 @@ def license_spans(docs: DataFrame, templates: list[Template] | None = None, leas
     are found only as a whole; texts from a share of ``least`` on, with parts of them moved
     by up to ``displaced`` words. Null and empty texts have no spans. Repeated rows count
     once, rows without an id are named by their text, and other columns are ignored.
-    Templates have two words or more; they are few, and go to every task.
+    Templates have two words or more and ``MOST_TEMPLATES`` characters in all, which bounds
+    what is broadcast; more raise an error.
     """
     pairs, fours = template_places(docs.sparkSession, NAMES + PASSAGES if templates is None else templates)
     none = F.array().cast(pairs.schema["two_places"].dataType)
     runs = word_runs(texts(docs).select(*KEY, words(F.col("text")).alias("words")))
-    votes = (runs.join(pairs, "two", "left").join(fours, "four", "left").where("two_places is not null or four_places is not null")
+    votes = (runs.join(F.broadcast(pairs), "two", "left").join(F.broadcast(fours), "four", "left")
+             .where("two_places is not null or four_places is not null")
              .select(*KEY, "place", F.explode(F.concat(F.coalesce("two_places", none), F.coalesce("four_places", none))).alias("t"))
              .select(*KEY, "place", "t.*"))
     about = [*KEY, "template", "label", "kind", "size", "length"]
