@@ -5,7 +5,10 @@ from __future__ import annotations
 import functools
 
 import numpy as np
+import xxhash
 
+#: Longer spans are hashed one by one: sums modulo a power of two can be equal for long spans of few letters.
+SUMMED = 64
 _BASE, _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), np.uint64(0xFF51AFD7ED558CCD)
 
 
@@ -44,7 +47,10 @@ def span_hashes(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.n
     """A hash of the values in each span; equal spans have equal hashes wherever they lie."""
     powers, inverses = _powers(1 << max(16, len(values).bit_length()))
     sums = np.concatenate([[np.uint64(0)], ((values + np.uint64(1)) * powers[:len(values)]).cumsum(dtype=np.uint64)])
-    return mixed((sums[stop] - sums[start]) * inverses[start])
+    hashes = mixed((sums[stop] - sums[start]) * inverses[start])
+    for i in np.flatnonzero(stop - start > SUMMED).tolist():
+        hashes[i] = xxhash.xxh3_64_intdigest(values[start[i]:stop[i]].tobytes())
+    return hashes
 
 
 def word_hashes(text: str) -> np.ndarray:
