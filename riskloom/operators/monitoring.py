@@ -77,6 +77,41 @@ def label_drift(score_log: DataFrame, content: DataFrame) -> DataFrame:
     )
 
 
+def threshold_tradeoff(predictions: DataFrame) -> DataFrame:
+    """Per label and score threshold (0 to 100 percent): how many posts are flagged, and how many rightly.
+
+    ``precision`` is the share of flagged posts that reviewers gave the label, ``recall``
+    the share of the label's posts that are flagged; both are null without such posts.
+    Posts are counted once, by the highest threshold that their score reaches; the rest are
+    running totals over one row per label and threshold.
+    """
+    near = F.floor(F.col("risk_score") * 100)
+    # Products can fall just short of a whole percent; the thresholds themselves decide.
+    reached = F.when((near + 1) / 100 <= F.col("risk_score"), near + 1).when(near / 100 > F.col("risk_score"), near - 1).otherwise(near)
+    scored = predictions.where("risk_score >= 0").groupBy(F.col("risk_label").alias("label"), F.least(reached, F.lit(100)).alias("threshold")) \
+        .agg(F.count("*").alias("flagged"), F.count_if(F.col("manual_label") == F.col("risk_label")).alias("correct"))
+    actual = predictions.groupBy(F.col("manual_label").alias("label")).agg(F.count("*").alias("n"))
+    labels = predictions.select(F.explode(F.array("risk_label", "manual_label")).alias("label")).where("label is not null").distinct()
+    grid = labels.withColumn("threshold", F.explode(F.sequence(F.lit(0), F.lit(100))))
+    above = Window.partitionBy("label").orderBy(F.desc("threshold"))
+    counts = grid.join(scored, ["label", "threshold"], "left").select(
+        "label", "threshold", *[F.coalesce(F.sum(c).over(above), F.lit(0)).alias(c) for c in ("flagged", "correct")])
+    return counts.join(actual, "label", "left").select(
+        "label", "threshold", "flagged", "correct", F.try_divide("correct", "flagged").alias("precision"),
+        F.try_divide("correct", "n").alias("recall"))
+
+
+THRESHOLD_TRADEOFF_SQL = f"""WITH {JOINED_CTE},
+labels AS (SELECT risk_label AS label FROM predictions UNION SELECT manual_label FROM predictions)
+SELECT l.label, CAST(t.range AS INTEGER) AS threshold, count(p.content_id) AS flagged,
+       count(*) FILTER (p.manual_label = l.label) AS correct,
+       CASE WHEN count(p.content_id) > 0 THEN count(*) FILTER (p.manual_label = l.label) / count(p.content_id) END AS precision,
+       count(*) FILTER (p.manual_label = l.label) / nullif((SELECT count(*) FROM predictions q WHERE q.manual_label = l.label), 0) AS recall
+FROM labels l CROSS JOIN range(101) t
+LEFT JOIN predictions p ON p.risk_label = l.label AND p.risk_score >= t.range / 100
+GROUP BY l.label, t.range"""
+
+
 # DuckDB statements of the expected results over the raw views.
 USER_RISK_PROFILE_SQL = f"""WITH {JOINED_CTE}
 SELECT user_id, CAST(count(*) AS BIGINT) AS posts,

@@ -1,38 +1,25 @@
-"""Exact cosine top-k retrieval over TF-IDF postings.
-
-Similarity is the dot product of unit-length vectors, so only shared terms
-contribute. A query's score for every post that shares a term comes from
-one join of the query postings against the corpus postings on term_id,
-followed by a sum per (query, post).
-
-Plan shape, and why it holds at scale:
-
-* The query side (request logs, review queues, samples) is broadcast only
-  when its posting count is under ``broadcast_terms``; larger query sets are
-  cut into hash blocks that each stay under the bound.
-* Corpus postings stay partitioned by content_id, so the per-(query, post)
-  sum and the eligibility join with the joined rows need no exchange.
-* Ranking keeps ``k_max`` rows per query with a row_number filter that
-  Spark turns into a per-partition top-k before the shuffle by query, so a
-  query that matches most posts still ships only k rows per partition.
-* Posts sharing no term with a query still pad the result with similarity 0
-  (lowest ids first). They are taken from per-bucket lists of the smallest
-  ids (by label and by day, hour, minute and second of post time), so a
-  request with a time window reads a bounded number of rows per window
-  piece instead of pairing the request with every post.
-
-Ties: rows rank by similarity rounded to 9 places, then content_id, which
-makes the order independent of floating-point summation order.
+"""Cosine top-k retrieval over TF-IDF vectors.
+
+Similarity is the dot product of unit-length vectors. The exact search meets every post in
+blocks (``riskloom.operators.scan``). The approximate one lets the rarest terms of a query
+propose posts through a join on terms and scores only those, by all terms.
+
+Posts sharing no term with a query still fill its result with similarity 0, lowest ids
+first. The approximate search takes them from per-bucket lists of the smallest ids (by
+label and by day, hour, minute and second of post time), so a request with a time window
+reads a bounded number of rows per window piece instead of pairing it with every post.
+
+Ties: rows rank by similarity rounded to 9 places, then content_id, which makes the order
+independent of floating-point summation order.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import format_time
+from riskloom.operators.scan import block_top_k
 
 ALL_LABELS = "\u0000*"
 #: Posts per wanted hit that an approximate search scores by all terms.
@@ -127,70 +114,49 @@ def smallest_eligible(specs: DataFrame, lists: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- search
 
 
-def _blocks(query_vecs: DataFrame, broadcast_terms: int) -> list[DataFrame]:
-    n_terms = query_vecs.count()
-    n_blocks = max(1, math.ceil(n_terms / broadcast_terms))
-    if n_blocks == 1:
-        return [query_vecs]
-    block = F.pmod(F.xxhash64(F.col("qid")), F.lit(n_blocks))
-    return [query_vecs.where(block == b) for b in range(n_blocks)]
+_SPEC = ["qid", "k", "label", "lo", "hi", "exclude"]
+
+
+def packed(postings: DataFrame, key: str = "content_id") -> DataFrame:
+    """One row per vector: ``key``, ``terms`` in order, ``weights``."""
+    rows = postings.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("term_id", "weight"))).alias("v"))
+    return rows.select(key, F.col("v.term_id").alias("terms"), F.col("v.weight").alias("weights"))
+
 
+def postings_of(vectors: DataFrame) -> DataFrame:
+    """content_id, term_id, weight of packed vectors."""
+    pairs = F.explode(F.arrays_zip("terms", "weights"))
+    return vectors.select("content_id", pairs.alias("p")).select(
+        "content_id", F.col("p.terms").alias("term_id"), F.col("p.weights").alias("weight"))
 
-def choose_method(query_vecs: DataFrame, doc_freq: DataFrame, n_docs: int, n_queries: int,
-                  max_queries: int = 2000, scan_cost_per_post: float = 4.0) -> str:
-    """"join" or "scan", whichever is estimated to do less work.
 
-    The term join emits one product row per (query term, post holding it), so
-    its cost is the sum of the document frequencies of the query terms, and
-    those rows are shuffled. The scan reads every post once per block of
-    ``max_queries`` queries and shuffles only local top-k rows; a post read
-    counts as ``scan_cost_per_post`` product rows. The estimate joins the
-    query terms with the capped vocabulary, so it never touches the corpus.
+def top_k_search(query_vecs: DataFrame, specs: DataFrame, vectors: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Exact top-k per query: qid, rank, content_id, similarity (rounded to 4 places).
+
+    query_vecs: qid, term_id, weight. specs: qid, k, label (exact filter or null), lo, hi
+    (epoch seconds: inclusive lower, exclusive upper, null when open), exclude (content_id
+    never returned, or null). vectors: content_id, terms, weights. candidates: content_id,
+    risk_label, timestamp of every searchable post; those without a vector have similarity 0.
     """
-    if not n_docs or n_queries == 0:
-        return "join"
-    emitted = query_vecs.join(F.broadcast(doc_freq.select("term_id", "doc_freq")), "term_id") \
-        .agg(F.sum("doc_freq")).first()[0] or 0
-    passes = math.ceil(n_queries / max_queries)
-    return "scan" if emitted > scan_cost_per_post * n_docs * passes else "join"
-
-
-def top_k_search(
-    query_vecs: DataFrame,
-    specs: DataFrame,
-    postings: DataFrame,
-    candidates: DataFrame,
-    broadcast_terms: int = 2_000_000,
-    cover: float = 1.0,
-    method: str = "join",
-    doc_freq: DataFrame | None = None,
-    n_docs: int | None = None,
-) -> DataFrame:
-    """Exact top-k per query.
-
-    query_vecs: qid, term_id, weight. specs: qid, k, label (exact filter or
-    null), lo, hi (epoch seconds: inclusive lower, exclusive upper, null when
-    open), exclude (content_id never returned, or null). postings:
-    content_id, term_id, weight. candidates: content_id, risk_label,
-    timestamp of every searchable post.
-
-    ``method`` "join" scores through a term join (few posting lists per
-    query); "scan" scores every post against a broadcast query block
-    (queries whose terms occur in nearly every post).
-
-    With ``cover`` below 1 the join method is approximate: only the leading terms of a
-    query propose posts, and the best ``PROPOSED`` times k of them are scored by all terms.
-    Some posts may be missed; similarities stay exact.
-
-    Returns qid, rank, content_id, similarity (rounded to 4 places).
+    specs = specs.select(*_SPEC).where(F.col("k") > 0)
+    queries = specs.join(packed(query_vecs, "qid"), "qid", "left")
+    posts = candidates.select("content_id", "risk_label", F.unix_seconds("timestamp").alias("t")).join(
+        vectors.select("content_id", "terms", "weights"), "content_id", "left")
+    return _rank(block_top_k(queries, posts, specs.count(), vectors.count()), specs)
+
+
+def approximate_top_k(query_vecs: DataFrame, specs: DataFrame, postings: DataFrame, candidates: DataFrame,
+                      cover: float) -> DataFrame:
+    """Like ``top_k_search``, but may miss posts; similarities stay exact.
+
+    The leading terms of a query, which make up the share ``cover`` of it, propose posts.
+    The best ``PROPOSED`` times k of them are scored by all terms.
     """
-    specs = specs.select("qid", "k", "label", "lo", "hi", "exclude").where(F.col("k") > 0)
-    k_max = specs.agg(F.max(F.col("k") + F.when(F.col("exclude").isNotNull(), 1).otherwise(0))).first()[0]
-    if not k_max:
-        return specs.select("qid", F.lit(0).alias("rank"), F.lit(None).cast("string").alias("content_id"),
-                            F.lit(0.0).alias("similarity")).where(F.lit(False))
-    k_max = int(k_max)
+    specs = specs.select(*_SPEC).where(F.col("k") > 0)
+    extra = F.when(F.col("exclude").isNotNull(), 1).otherwise(0)
+    k_max = int(specs.agg(F.max(F.col("k") + extra)).first()[0] or 1)
     cand = candidates.select("content_id", "risk_label", F.unix_seconds("timestamp").alias("t"))
+
     def eligible(df: DataFrame) -> DataFrame:
         ok = (
             (F.col("label").isNull() | (F.col("risk_label") == F.col("label")))
@@ -200,36 +166,19 @@ def top_k_search(
         )
         return df.join(specs, "qid").where(ok)
 
-    if method == "auto":
-        method = choose_method(query_vecs, doc_freq, n_docs, specs.count())
-    if method == "scan":
-        from riskloom.operators.scan import scan_documents, scan_top_k
-        merged = scan_top_k(query_vecs, specs, scan_documents(postings, candidates), k_max)
-        return _rank(merged, specs, k_max)
-
-    scored = []
     query_vecs = query_vecs.select("qid", "term_id", "weight")
-    for block in _blocks(query_vecs if cover >= 1 else leading_terms(query_vecs, cover), broadcast_terms):
-        prod = postings.join(F.broadcast(block.withColumnRenamed("weight", "qw")), "term_id") \
-            .select("qid", "content_id", (F.col("weight") * F.col("qw")).alias("p"))
-        sums = prod.groupBy("qid", "content_id").agg(F.sum("p").alias("similarity"))
-        scored.append(sums)
-    positives = scored[0]
-    for more in scored[1:]:
-        positives = positives.unionByName(more)
-    positives = eligible(positives.join(cand, "content_id")).select("qid", "content_id", "similarity")
-    if cover < 1:
-        best = Window.partitionBy("qid").orderBy(F.desc("similarity"), "content_id")
-        positives = positives.withColumn("r", F.row_number().over(best)).where(F.col("r") <= PROPOSED * k_max).drop("r")
-
-    want = specs.select("qid", (F.col("k") + F.when(F.col("exclude").isNotNull(), 1).otherwise(0)).alias("want"),
-                        "label", "lo", "hi")
-    lists = padding_lists(candidates.select("content_id", "risk_label", "timestamp"), k_max)
-    pads = smallest_eligible(want, lists)
+    leading = leading_terms(query_vecs, cover).withColumnRenamed("weight", "qw")
+    proposed = postings.join(leading, "term_id").groupBy("qid", "content_id").agg(F.sum(F.col("weight") * F.col("qw")).alias("similarity"))
+    proposed = eligible(proposed.join(cand, "content_id")).select("qid", "content_id", "similarity", "k")
+    best = Window.partitionBy("qid").orderBy(F.desc("similarity"), "content_id")
+    proposed = proposed.withColumn("r", F.row_number().over(best)).where(F.col("r") <= PROPOSED * k_max) \
+        .where(F.col("r") <= PROPOSED * F.col("k")).drop("r", "k")
+
+    want = specs.select("qid", (F.col("k") + extra).alias("want"), "label", "lo", "hi")
+    pads = smallest_eligible(want, padding_lists(candidates.select("content_id", "risk_label", "timestamp"), k_max))
     pads = eligible(pads.join(cand, "content_id")).select("qid", "content_id", F.lit(0.0).alias("similarity"))
-
-    merged = positives.unionByName(pads).groupBy("qid", "content_id").agg(F.max("similarity").alias("similarity"))
-    return _rank(merged if cover >= 1 else exact_scores(merged, query_vecs, postings), specs, k_max)
+    merged = proposed.unionByName(pads).select("qid", "content_id").distinct()
+    return _rank(exact_scores(merged, query_vecs, postings), specs)
 
 
 def leading_terms(query_vecs: DataFrame, cover: float) -> DataFrame:
@@ -249,12 +198,11 @@ def exact_scores(pairs: DataFrame, query_vecs: DataFrame, postings: DataFrame) -
             .groupBy("qid", "content_id").agg(F.sum(F.coalesce(F.col("weight") * F.col("qw"), F.lit(0.0))).alias("similarity")))
 
 
-def _rank(merged: DataFrame, specs: DataFrame, k_max: int) -> DataFrame:
+def _rank(merged: DataFrame, specs: DataFrame) -> DataFrame:
     order = Window.partitionBy("qid").orderBy(F.round("similarity", 9).desc(), F.col("content_id").asc())
-    ranked = merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k_max)
-    ranked = ranked.join(specs.select("qid", "k"), "qid").where(F.col("rank") <= F.col("k"))
-    return ranked.select("qid", F.col("rank").cast("int").alias("rank"), "content_id",
-                         F.round("similarity", 4).alias("similarity"))
+    ranked = merged.withColumn("rank", F.row_number().over(order)).join(specs.select("qid", "k"), "qid")
+    return ranked.where(F.col("rank") <= F.col("k")).select(
+        "qid", F.col("rank").cast("int").alias("rank"), "content_id", F.round("similarity", 4).alias("similarity"))
 
 
 HIT_COLUMNS = ["post_text", "ocr_text", "image_type", "visual_risk_signal", "risk_label", "risk_score",

@@ -1,167 +1,141 @@
-"""Partition-scan top-k: score a broadcast block of queries against every post.
-
-Used when query vectors contain terms found in nearly every post (case texts
-and stored post vectors carry the field words of the indexed text), so a
-term join would emit close to queries x posts rows and shuffle them. Here
-each task scores its partition of posts against the query block with
-vectorised NumPy (an inverted index of the query terms), applies each
-query's filters, and keeps only its local top-k per query; Spark then merges
-the local top-k rows per query. Every eligible post gets a score, zeros
-included, so padding with zero-similarity posts is exact.
-
-The query block is collected and broadcast only up to ``max_queries``
-queries (a checked bound); larger query sets are processed block by block.
+"""Exact top-k by blocks: every block of queries meets every part of the posts once.
+
+Neither side passes through the driver, and a task holds one block and one part of bounded
+size, whatever the number of posts and queries. Within a part, posts with the same leading
+term lie together and are scored chunk by chunk. The largest weight of each term in a chunk
+bounds what a query can reach there; queries whose k-th best hit is already better skip
+the chunk. A task returns k rows per query.
+
+Every eligible post has a score, zeros included, so posts that share no term with a query
+fill its result in order of their ids.
 """
 
 from __future__ import annotations
 
 import math
-import sys
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Functions of this module run inside Python workers; ship them with the task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_NO_LABEL = -2
-
-
-def _query_block(qvecs: DataFrame, specs: DataFrame) -> dict:
-    rows = specs.join(
-        qvecs.groupBy("qid").agg(F.collect_list(F.struct("term_id", "weight")).alias("v")), "qid", "left"
-    ).collect()
-    qids = [r["qid"] for r in rows]
-    labels = sorted({r["label"] for r in rows if r["label"] is not None})
-    code = {l: i for i, l in enumerate(labels)}
-    terms, owners, weights = [], [], []
-    for i, r in enumerate(rows):
-        for e in r["v"] or []:
-            terms.append(e["term_id"])
-            owners.append(i)
-            weights.append(e["weight"])
-    order = np.argsort(np.array(terms, dtype=np.int64), kind="stable")
-    excl: dict = {}
-    for i, r in enumerate(rows):
-        if r["exclude"] is not None:
-            excl.setdefault(r["exclude"], []).append(i)
-    return {
-        "qids": qids,
-        "k": np.array([r["k"] for r in rows], dtype=np.int64),
-        "label_code": np.array([code[r["label"]] if r["label"] is not None else _NO_LABEL for r in rows]),
-        "label_index": code,
-        "lo": np.array([np.nan if r["lo"] is None else float(r["lo"]) for r in rows]),
-        "hi": np.array([np.nan if r["hi"] is None else float(r["hi"]) for r in rows]),
-        "exclude": excl,
-        "terms": np.array(terms, dtype=np.int64)[order],
-        "owners": np.array(owners, dtype=np.int64)[order],
-        "weights": np.array(weights, dtype=np.float64)[order],
-    }
-
-
-def _score_chunk(blk: dict, ids, labels, secs, terms, weights):
-    """(query index, row index, similarity) of each query's local top-k in this chunk."""
-    n, Q = len(ids), len(blk["qids"])
-    lengths = np.fromiter((len(t) for t in terms), dtype=np.int64, count=n)
-    rows = np.repeat(np.arange(n, dtype=np.int64), lengths)
-    flat_t = np.concatenate(terms).astype(np.int64) if lengths.sum() else np.zeros(0, np.int64)
-    flat_w = np.concatenate(weights).astype(np.float64) if lengths.sum() else np.zeros(0)
-    start = np.searchsorted(blk["terms"], flat_t, "left")
-    count = np.searchsorted(blk["terms"], flat_t, "right") - start
-    total = int(count.sum())
-    scores = np.zeros(n * Q)
-    if total:
-        first = np.repeat(start - np.concatenate([[0], np.cumsum(count)[:-1]]), count)
-        idx = first + np.arange(total)
-        pair = np.repeat(rows, count) * Q + blk["owners"][idx]
-        scores = np.bincount(pair, weights=np.repeat(flat_w, count) * blk["weights"][idx], minlength=n * Q)
-    S = scores.reshape(n, Q)
-    ok = np.ones((n, Q), dtype=bool)
-    codes = np.array([blk["label_index"].get(l, -1) if l is not None else -1 for l in labels])
-    lc = blk["label_code"]
-    ok &= (lc[None, :] == _NO_LABEL) | (codes[:, None] == lc[None, :])
-    with np.errstate(invalid="ignore"):
-        ok &= np.isnan(blk["lo"])[None, :] | (secs[:, None] >= blk["lo"][None, :])
-        ok &= np.isnan(blk["hi"])[None, :] | (secs[:, None] < blk["hi"][None, :])
-    for r, cid in enumerate(ids):
-        qs = blk["exclude"].get(cid)
-        if qs:
-            ok[r, qs] = False
-    key = np.where(ok, np.round(S, 9), -1.0)
-    sid = np.asarray(ids).astype(str)
-    out_q, out_r = [], []
-    for q in range(Q):
-        col = key[:, q]
-        kq = int(blk["k"][q])
-        valid = np.flatnonzero(col >= 0)
-        if len(valid) > kq:
-            thr = np.partition(col[valid], len(valid) - kq)[len(valid) - kq]
-            valid = valid[col[valid] >= thr]
-            if len(valid) > kq:
-                valid = valid[np.lexsort((sid[valid], -col[valid]))[:kq]]
-        out_q.append(np.full(len(valid), q))
-        out_r.append(valid)
-    qi = np.concatenate(out_q) if out_q else np.zeros(0, np.int64)
-    ri = np.concatenate(out_r) if out_r else np.zeros(0, np.int64)
-    return qi, ri, S[ri, qi]
-
-
-def scan_top_k(qvecs: DataFrame, specs: DataFrame, docs: DataFrame, k_max: int,
-               max_queries: int = 2000, cells_per_chunk: int = 4_000_000) -> DataFrame:
-    """Exact top-k of every spec over ``docs`` (content_id, terms, weights, risk_label, t).
-
-    Returns qid, content_id, similarity (unrounded) for each query's top-k.
-    """
-    spark = docs.sparkSession
-    n_specs = specs.count()
-    blocks = max(1, math.ceil(n_specs / max_queries))
-    qid_type = specs.schema["qid"].dataType
-    schema = T.StructType([T.StructField("qid", qid_type), T.StructField("content_id", T.StringType()),
-                           T.StructField("similarity", T.DoubleType())])
-    results = []
-    for b in range(blocks):
-        part = specs if blocks == 1 else specs.where(F.pmod(F.xxhash64("qid"), F.lit(blocks)) == b)
-        blk = _query_block(qvecs.join(part.select("qid"), "qid", "left_semi"), part)
-        if not blk["qids"]:
+#: Posts of a part, queries of a block, and scores that a task holds at once.
+POSTS, QUERIES, CELLS = 65_536, 2_048, 4_000_000
+#: Similarities are compared as whole numbers of this many parts.
+PLACES = 10 ** 9
+
+
+def _vectors(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, term and weight of each entry of the columns ``terms`` and ``weights``."""
+    terms, weights = (table.column(c).combine_chunks() for c in ("terms", "weights"))
+    sizes = terms.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(sizes)), sizes), terms.flatten().to_numpy().astype(np.int64), weights.flatten().to_numpy()
+
+
+def _numbers(column: pa.ChunkedArray, missing: float) -> np.ndarray:
+    return column.cast(pa.float64()).fill_null(missing).to_numpy()
+
+
+def _by_leading_term(posts: pa.Table) -> pa.Table:
+    row, term, weight = _vectors(posts)
+    order = np.lexsort((-weight, row))
+    first = order[np.flatnonzero(np.diff(row[order], prepend=-1))]
+    lead = np.full(len(posts), -1)
+    lead[row[first]] = term[first]
+    return posts.take(np.argsort(lead, kind="stable"))
+
+
+def best_of_part(posts: pa.Table, queries: pa.Table) -> pa.Table:
+    """``qid``, ``content_id`` and ``similarity`` of the best posts of this part for each query."""
+    posts = _by_leading_term(posts)
+    ids = posts.column("content_id").to_numpy()
+    later = np.empty(len(ids), np.int64)
+    later[np.argsort(ids.astype(str), kind="stable")[::-1]] = np.arange(len(ids))  # larger for smaller ids
+    q_row, q_term, q_weight = _vectors(queries)
+    order = np.argsort(q_term, kind="stable")
+    q_row, q_term, q_weight = q_row[order], q_term[order], q_weight[order]
+    k, most = queries.column("k").to_numpy(), int(queries.column("k").to_numpy().max())
+    labels = {label: i for i, label in enumerate(set(queries.column("label").to_pylist()) - {None})}
+    wanted = np.array([labels.get(label, -1) for label in queries.column("label").to_pylist()])
+    found = np.array([labels.get(label, -2) for label in posts.column("risk_label").to_pylist()])
+    low, high = _numbers(queries.column("lo"), -math.inf), _numbers(queries.column("hi"), math.inf)
+    at, excluded = _numbers(posts.column("t"), math.nan), {}
+    for q, post in enumerate(queries.column("exclude").to_pylist()):
+        excluded.setdefault(post, []).append(q)
+    row, term, weight = _vectors(posts)
+    terms = int(max(term.max(initial=0), q_term.max(initial=0))) + 1
+
+    floor = np.full(len(k), -1, np.int64)  # the k-th best so far, as a rank
+    best = [*[np.empty(0, np.int64)] * 3, np.empty(0)]  # query, post, rank (similarity first, then the smaller id), similarity
+    chunk = max(1, CELLS // len(k))
+    for start in range(0, len(ids), chunk):
+        stop = min(start + chunk, len(ids))
+        a, b = np.searchsorted(row, [start, stop])
+        largest = np.zeros(terms)
+        np.maximum.at(largest, term[a:b], weight[a:b])
+        reach = np.bincount(q_row, q_weight * largest[q_term], len(k))
+        active = np.flatnonzero((np.ceil(reach * PLACES).astype(np.int64) + 1 << 32) > floor)
+        if not len(active):
             continue
-        shared = spark.sparkContext.broadcast(blk)
-        chunk = max(1, cells_per_chunk // max(1, len(blk["qids"])))
-
-        def score_partition(batches, shared=shared, chunk=chunk):
-            blk = shared.value
-            qids = blk["qids"]
-            for pdf in batches:
-                for s in range(0, len(pdf), chunk):
-                    part = pdf.iloc[s:s + chunk]
-                    ids = part["content_id"].to_numpy()
-                    qi, ri, sims = _score_chunk(
-                        blk, ids, part["risk_label"].to_numpy(),
-                        part["t"].to_numpy(dtype=np.float64, na_value=np.nan),
-                        [np.asarray(x if x is not None else [], dtype=np.int64) for x in part["terms"]],
-                        [np.asarray(x if x is not None else [], dtype=np.float64) for x in part["weights"]])
-                    if len(qi):
-                        yield pd.DataFrame({"qid": [qids[i] for i in qi], "content_id": ids[ri],
-                                            "similarity": sims})
-
-        results.append(docs.mapInPandas(score_partition, schema))
-    if not results:
-        return spark.createDataFrame([], schema)
-    out = results[0]
-    for more in results[1:]:
-        out = out.unionByName(more)
-    return out
-
-
-def scan_documents(postings: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Every candidate post with its vector as sorted arrays (empty when it has no terms)."""
-    vec = postings.groupBy("content_id").agg(
-        F.array_sort(F.collect_list(F.struct("term_id", "weight"))).alias("v"))
-    docs = candidates.select("content_id", "risk_label", F.unix_seconds("timestamp").alias("t")) \
-        .join(vec, "content_id", "left")
-    return docs.select("content_id", "risk_label", "t",
-                       F.coalesce(F.col("v.term_id"), F.array().cast("array<int>")).alias("terms"),
-                       F.coalesce(F.col("v.weight"), F.array().cast("array<double>")).alias("weights"))
+        column = np.full(len(k), -1)
+        column[active] = np.arange(len(active))
+        mine = np.flatnonzero(column[q_row] >= 0)
+        begin, end = (np.searchsorted(q_term[mine], term[a:b], side) for side in ("left", "right"))
+        count = end - begin
+        entry = mine[np.arange(count.sum()) + np.repeat(begin - (np.cumsum(count) - count), count)]
+        cell = np.repeat(row[a:b] - start, count) * len(active) + column[q_row[entry]]
+        similarity = np.bincount(cell, np.repeat(weight[a:b], count) * q_weight[entry], (stop - start) * len(active)) \
+            .reshape(stop - start, -1)
+        rank = np.rint(similarity * PLACES).astype(np.int64) << 32 | later[start:stop, None]
+        with np.errstate(invalid="ignore"):
+            fits = (((wanted[active] == -1) | (found[start:stop, None] == wanted[active]))
+                    & ((low[active] == -math.inf) | (at[start:stop, None] >= low[active]))
+                    & ((high[active] == math.inf) | (at[start:stop, None] < high[active])))
+        for post in range(start, stop) if len(excluded) > (None in excluded) else ():
+            for q in excluded.get(ids[post], ()):
+                if column[q] >= 0:
+                    fits[post - start, column[q]] = False
+        rank[~fits] = -1
+        enough = floor[active]
+        if len(rank) > most:
+            enough = np.maximum(enough, np.partition(rank, len(rank) - most, axis=0)[len(rank) - most] - 1)
+        post, q = np.nonzero(rank > np.maximum(enough, -1))
+        best = [np.concatenate(x) for x in zip(best, (active[q], post + start, rank[post, q], similarity[post, q]))]
+        order = np.lexsort((-best[2], best[0]))
+        place = np.arange(len(order)) - np.searchsorted(best[0][order], best[0][order])
+        kept = place < k[best[0][order]]
+        last = order[place == k[best[0][order]] - 1]
+        floor[best[0][last]] = best[2][last]
+        best = [x[order[kept]] for x in best]
+    return pa.table({"qid": queries.column("qid").take(best[0]), "content_id": posts.column("content_id").take(best[1]),
+                     "similarity": best[3]})
+
+
+def block_top_k(queries: DataFrame, posts: DataFrame, n_queries: int, n_posts: int) -> DataFrame:
+    """The best posts of each part for every query: ``qid``, ``content_id``, ``similarity``.
+
+    ``queries``: qid, k, label, lo, hi, exclude, terms, weights. ``posts``: content_id,
+    risk_label, t, terms, weights. The counts only decide how finely both are cut.
+    """
+    cores = posts.sparkSession.sparkContext.defaultParallelism
+    parts = max(math.ceil(n_posts / POSTS), min(cores, math.ceil(n_posts / QUERIES)), 1)
+    blocks = max(1, math.ceil(n_queries / QUERIES))
+
+    def dealt(frame: DataFrame, own: str, key: str, n: int, other: str, others: int) -> DataFrame:
+        """Each row in its own part or block, once for every block or part that it meets."""
+        met = frame.select("*", F.pmod(F.xxhash64(key), F.lit(n)).alias(own)) \
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+        # A fixed number of partitions keeps small inputs with much work apart.
+        return met.withColumn("cell", F.col("part") * blocks + F.col("block")).drop("part", "block") \
+            .repartition(parts * blocks, "cell")
+
+    schema = T.StructType([queries.schema["qid"], T.StructField("content_id", T.StringType()), T.StructField("similarity", T.DoubleType())])
+
+    def score(left: pa.Table, right: pa.Table) -> pa.Table:
+        if len(left) and len(right):
+            return best_of_part(left, right)
+        return pa.table({"qid": right.column("qid").slice(0, 0), "content_id": pa.array([], pa.string()), "similarity": pa.array([], pa.float64())})
+
+    return (dealt(posts, "part", "content_id", parts, "block", blocks).groupBy("cell")
+            .cogroup(dealt(queries, "block", "qid", blocks, "part", parts).groupBy("cell")).applyInArrow(score, schema))

@@ -144,3 +144,8 @@ def user_risk_profile(spark, root):
 def label_drift(spark, root):
     """Predicted against reviewer label mix per scored day and model version."""
     return monitoring.label_drift(scan_table(spark, root, "score_log"), load_content(spark, root))
+
+
+def threshold_tradeoff(spark, root):
+    """Precision and coverage of each predicted label by score threshold, to choose routing thresholds."""
+    return monitoring.threshold_tradeoff(load_predictions(spark, root))

@@ -15,7 +15,7 @@ from riskloom.functions.text import combined_text, humanize, preview
 from riskloom.operators import metrics, ranking
 from riskloom.operators.joins import load_joined, load_snapshot
 from riskloom.plans.outputs import output_dir
-from riskloom.sources import ingest, media, predictions, sinks
+from riskloom.sources import ingest, media, predictions, reviews, sinks
 from riskloom.sources.tables import scan_table
 from riskloom.operators.joins import JOINED_CTE
 from riskloom.operators.features import TERMS_CTE
@@ -39,6 +39,17 @@ def attach_media(spark: SparkSession, root: str, media_root: str = media.DEFAULT
     return media.attach_media(ingest.load_content(spark, root), files, media_root)
 
 
+def audit_stored_images(spark: SparkSession, root: str, media_root: str = media.DEFAULT_MEDIA_ROOT) -> DataFrame:
+    """Image files that are missing, unused, empty or damaged."""
+    return media.audit_images(ingest.load_content(spark, root), scan_table(spark, root, "media_files"), media_root)
+
+
+def apply_label_reviews(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Merge reviewers' later decisions into the stored table of current labels."""
+    return reviews.merge_reviews(scan_table(spark, root, "label_reviews"), ingest.load_content(spark, root),
+                                 out_dir or output_dir(spark, "apply_label_reviews", root))
+
+
 def export_feature_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the feature table with predictions as CSV and return the rows read back from it."""
     out = out_dir or output_dir(spark, "export_feature_csv", root)
@@ -116,6 +127,8 @@ SELECT content_id, risk_label, risk_score, recommended_action FROM predictions""
 
 ATTACH_MEDIA_SQL = f"WITH {JOINED_CTE} " + media.ATTACH_MEDIA_SQL_TEMPLATE.format(root=media.DEFAULT_MEDIA_ROOT)
 
+AUDIT_STORED_IMAGES_SQL = f"WITH {JOINED_CTE} " + media.AUDIT_IMAGES_SQL_TEMPLATE.format(root=media.DEFAULT_MEDIA_ROOT)
+
 EXPORT_FEATURE_CSV_SQL = f"""WITH {TERMS_CTE}
 SELECT j.content_id, t.combined_text, j.manual_label, j.risk_label, j.risk_score, j.recommended_action
 FROM joined j JOIN ctext t ON t.content_id = j.content_id"""

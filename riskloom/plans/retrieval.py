@@ -1,12 +1,13 @@
 """Retrieval jobs: free-text search, filtered search, similar cases, neighbours, evaluation.
 
-The index is the TF-IDF postings of every content row under the vocabulary
-fitted on all content rows; queries are vectorised under the same
-vocabulary and IDF.
+The index holds the TF-IDF vector of every content row under the vocabulary fitted on all
+of them. It is stored on first use, and every later search of the same content reads it.
+Queries are vectorised under the same vocabulary and IDF.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,41 +16,44 @@ from pyspark.sql import functions as F
 from riskloom.functions.text import case_query_text
 from riskloom.operators import features
 from riskloom.operators.joins import Snapshot, load_snapshot
-from riskloom.operators.retrieval import HIT_COLUMNS, default_k, top_k_search, with_hit_columns
+from riskloom.operators.retrieval import (HIT_COLUMNS, approximate_top_k, default_k, postings_of, top_k_search,
+                                          with_hit_columns)
+from riskloom.plans.outputs import output_dir
+from riskloom.plans.search_index import StoredIndex, create_index, index_for, open_index, update_index
 from riskloom.session import hold
+from riskloom.sources.ingest import CONTENT_SQL, clean_posts
 from riskloom.sources.tables import scan_table
+from riskloom.sources.versions import fingerprint, published
 from riskloom.operators.features import TERMS_CTE
 
-DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
-FULL_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
+DATE_ONLY = r"^\d{4}-\d{2}-\d{2}\z"
+FULL_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 
 
 @dataclass
 class SearchIndex:
+    """A stored index and the posts that it is searched for."""
+
     snapshot: Snapshot
-    counts: DataFrame
-    vocab: DataFrame
-    postings: DataFrame
-    n_docs: int
+    stored: StoredIndex
 
+    @property
+    def vocab(self) -> DataFrame:
+        return self.stored.vocab
 
-def build_index(snapshot: Snapshot, max_features: int = 6000) -> SearchIndex:
-    """Fit the vocabulary and build the postings of every content row.
+    @property
+    def postings(self) -> DataFrame:
+        return postings_of(self.stored.vectors)
 
-    Content and term counts are cached (memory, spilling to disk) because the
-    vocabulary fit and the postings both read them; losing a cached block
-    only means recomputing it from the raw tables.
-    """
-    content = snapshot.content
-    counts = features.term_counts(content)
-    hold("index", content, counts)
-    vocab, n_docs = features.fitted_vocabulary(counts, content, max_features=max_features)
-    postings = features.tfidf_vectors(counts, vocab)
-    return SearchIndex(snapshot, counts, vocab, postings, n_docs)
+
+def build_index(snapshot: Snapshot, path: str) -> SearchIndex:
+    """The index of ``snapshot`` below ``path``, fitted and stored if this content has none yet."""
+    hold("index", snapshot.content)
+    return SearchIndex(snapshot, index_for(snapshot.content, path, fingerprint(snapshot.content)))
 
 
-def load_index(spark: SparkSession, root: str) -> SearchIndex:
-    return build_index(load_snapshot(spark, root))
+def load_index(spark: SparkSession, root: str, path: str | None = None) -> SearchIndex:
+    return build_index(load_snapshot(spark, root), path or output_dir(spark, "search_index", root))
 
 
 def search_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -91,13 +95,18 @@ def request_specs(requests: DataFrame, use_filters: bool) -> DataFrame:
     )
 
 
-def _search(index: SearchIndex, requests: DataFrame, use_filters: bool, cover: float = 1.0) -> DataFrame:
+def search_hits(index: SearchIndex, requests: DataFrame, use_filters: bool, cover: float | None = None) -> DataFrame:
+    """qid, rank, content_id, similarity for all valid requests; with ``cover``, by the approximate search."""
     specs = request_specs(requests, use_filters).where(F.col("reason").isNull())
     qvecs = features.text_vectors(requests.withColumnRenamed("query_id", "qid"), "qid", F.col("query"),
                                   index.vocab)
-    method = "join" if cover < 1 else "auto"
-    hits = top_k_search(qvecs, specs, index.postings, index.snapshot.joined, cover=cover, method=method,
-                        doc_freq=index.vocab, n_docs=index.n_docs)
+    if cover is None:
+        return top_k_search(qvecs, specs, index.stored.vectors, index.snapshot.joined)
+    return approximate_top_k(qvecs, specs, index.postings, index.snapshot.joined, cover)
+
+
+def _search(index: SearchIndex, requests: DataFrame, use_filters: bool, cover: float | None = None) -> DataFrame:
+    hits = search_hits(index, requests, use_filters, cover)
     return with_hit_columns(hits, index.snapshot.joined).select(
         F.col("qid").alias("query_id"), "rank", "content_id", "similarity", *HIT_COLUMNS)
 
@@ -117,6 +126,22 @@ def approx_search(spark: SparkSession, root: str, cover: float = 0.9) -> DataFra
     return _search(load_index(spark, root), search_requests(spark, root), use_filters=True, cover=cover)
 
 
+def search_saved_index(spark: SparkSession, root: str, cutoff: str = "2026-10-01 00:00:00",
+                       out_dir: str | None = None) -> DataFrame:
+    """Filtered search over an index fitted on the posts that arrived before ``cutoff`` and updated with all others.
+
+    Later posts don't change the vocabulary or the IDF; terms outside the vocabulary are ignored.
+    """
+    snapshot = load_snapshot(spark, root)
+    early = clean_posts(scan_table(spark, root, "posts").where(F.col("ingested_at") < F.lit(cutoff).cast("timestamp")))
+    hold("index", snapshot.content)
+    path = f"{out_dir or output_dir(spark, 'search_saved_index', root)}/{fingerprint(early).replace(':', '_')}"
+    if published(spark, path) is None:
+        create_index(early, path)
+    update_index(snapshot.content, path)
+    return _search(SearchIndex(snapshot, open_index(spark, path)), search_requests(spark, root), use_filters=True)
+
+
 def approx_nearest_neighbours(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Approximate k nearest other posts of every post with a non-zero vector."""
     from riskloom.operators.approx import approx_neighbours
@@ -130,7 +155,6 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
 
 def batch_search(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Serve the whole request log: store hits and rejected requests, return the hits."""
-    from riskloom.plans.outputs import output_dir
     out = out_dir or output_dir(spark, "batch_search", root)
     requests = search_requests(spark, root)
     rejected_requests(requests).write.mode("overwrite").parquet(f"{out}/rejected")
@@ -152,7 +176,7 @@ def case_search(index: SearchIndex, cases: DataFrame, k: int = 5) -> DataFrame:
     specs = cases.select(F.col("content_id").alias("qid"), F.lit(k).alias("k"),
                          F.lit(None).cast("string").alias("label"), F.lit(None).cast("long").alias("lo"),
                          F.lit(None).cast("long").alias("hi"), F.col("content_id").alias("exclude"))
-    return top_k_search(qvecs, specs, index.postings, index.snapshot.joined, method="scan")
+    return top_k_search(qvecs, specs, index.stored.vectors, index.snapshot.joined)
 
 
 def similar_cases(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -172,7 +196,7 @@ def neighbours(index: SearchIndex, query_ids: DataFrame, k: int = 5) -> DataFram
     specs = qids.select("qid", F.lit(k).alias("k"), F.lit(None).cast("string").alias("label"),
                         F.lit(None).cast("long").alias("lo"), F.lit(None).cast("long").alias("hi"),
                         F.col("qid").alias("exclude"))
-    hits = top_k_search(qvecs, specs, index.postings, index.snapshot.joined, method="scan")
+    hits = top_k_search(qvecs, specs, index.stored.vectors, index.snapshot.joined)
     return hits.select(F.col("qid").alias("query_id"), "rank", "content_id", "similarity")
 
 
@@ -222,7 +246,6 @@ def retrieval_metrics(index: SearchIndex, n: int = 120, seed: int = 42, k: int =
 
 def evaluate_retrieval(spark: SparkSession, root: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
     """Label hit rate of the 5 nearest neighbours over a seeded sample; stores the metric table."""
-    from riskloom.plans.outputs import output_dir
     out = out_dir or output_dir(spark, "evaluate_retrieval", root)
     retrieval_metrics(load_index(spark, root), 120, seed).write.mode("overwrite") \
         .parquet(f"{out}/retrieval_metrics")
@@ -295,6 +318,19 @@ scored AS (SELECT s.qid, s.k, j.content_id, coalesce(x.sim, 0) AS sim
 {_RANKED}
 {_HIT_SELECT}"""
 
+def _fitted_before(cutoff: str) -> str:
+    """The term tables with a vocabulary fitted on the posts that arrived before ``cutoff``."""
+    early = CONTENT_SQL.replace("FROM posts", f"FROM (SELECT * FROM posts WHERE ingested_at < TIMESTAMP '{cutoff}')")
+    texts = TERMS_CTE[TERMS_CTE.index("ctext AS"):TERMS_CTE.index("ndocs AS")]
+    for name in ("ctext", "toks", "terms", "term_counts", "content"):
+        texts = re.sub(rf"\b(FROM )?{name}( AS \(|$|\n|  ?GROUP)", rf"\1early_{name}\2", texts)
+    return (TERMS_CTE.replace("ndocs AS (SELECT count(*) AS n FROM content)",
+                              f"early_content AS ({early}),\n{texts}ndocs AS (SELECT count(*) AS n FROM early_content)")
+            .replace("FROM term_counts GROUP BY term HAVING", "FROM early_term_counts GROUP BY term HAVING"))
+
+
+SEARCH_SAVED_INDEX_SQL = FILTERED_SEARCH_SQL.replace(TERMS_CTE, _fitted_before("2026-10-01 00:00:00"))
+
 _CASES = """cases AS (SELECT c.* FROM content c
           WHERE c.content_id IN (SELECT content_id FROM moderation_requests))"""
 

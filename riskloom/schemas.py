@@ -75,6 +75,18 @@ MODERATION_REQUESTS = _struct(
     ("requested_at", TimestampType()),
 )
 
+SEARCH_ANALYSTS = _struct(
+    ("query_id", LongType()),
+    ("analyst_id", StringType()),
+)
+
+LABEL_REVIEWS = _struct(
+    ("review_id", LongType()),
+    ("content_id", StringType()),
+    ("label", StringType()),
+    ("reviewed_at", TimestampType()),
+)
+
 POLICIES = _struct(
     ("policy_id", StringType()),
     ("position", IntegerType()),
@@ -99,7 +111,9 @@ RAW = {
     "score_log": SCORE_LOG,
     "media_files": MEDIA_FILES,
     "search_requests": SEARCH_REQUESTS,
+    "search_analysts": SEARCH_ANALYSTS,
     "moderation_requests": MODERATION_REQUESTS,
+    "label_reviews": LABEL_REVIEWS,
     "policies": POLICIES,
     "lexicon": LEXICON,
     "insight_questions": INSIGHT_QUESTIONS,
@@ -114,12 +128,7 @@ REQUIRED_POST_COLUMNS = [
 ]
 
 # Column order of the published content table.
-CONTENT_COLUMNS = [
-    "content_id", "user_id", "post_text", "ocr_text", "image_path", "image_type",
-    "image_text_density", "visual_risk_signal", "timestamp", "category", "views",
-    "likes", "shares", "reports", "source_label", "manual_label", "review_status",
-    "ingested_at",
-]
+CONTENT_COLUMNS = POSTS.names
 
 PREDICTION_COLUMNS = [
     "content_id", "manual_label", "risk_label", "risk_score",

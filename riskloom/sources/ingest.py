@@ -21,7 +21,7 @@ from riskloom.schemas import CONTENT_COLUMNS, REQUIRED_POST_COLUMNS
 from riskloom.sources.tables import scan_table
 
 # Accepted post-time text: date, space or T, time, optional fraction.
-POST_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+POST_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 
 def parse_post_time(text: Column) -> Column:

@@ -38,6 +38,44 @@ def attach_media(content: DataFrame, files: DataFrame, media_root: str = DEFAULT
                          "file_length")
 
 
+JPEG_START = bytes.fromhex("FFD8FF")
+
+
+def audit_images(content: DataFrame, files: DataFrame, media_root: str = DEFAULT_MEDIA_ROOT) -> DataFrame:
+    """One row per ``path`` and ``problem`` of the image files that ``content`` expects or ``files`` has.
+
+    missing: expected but not there. unused: there but not expected. empty: no bytes.
+    not_jpeg: bytes that don't begin like a JPEG image. wrong_length: ``length`` is not the
+    number of bytes. ``posts`` counts the posts that expect the file.
+
+    ``files`` has path, length and content, as Spark's ``binaryFile`` source gives them.
+    The bytes are judged where they are read; only the findings are shuffled.
+    """
+    size = F.octet_length("content")
+    seen = files.select("path", F.array_compact(F.array(
+        F.when(size == 0, F.lit("empty")),
+        F.when((size > 0) & (F.substring("content", 1, 3) != F.lit(JPEG_START)), F.lit("not_jpeg")),
+        F.when(F.col("length") != size, F.lit("wrong_length")))).alias("found"))
+    expected = content.where("image_path is not null").groupBy(media_path(F.col("image_path"), media_root).alias("path")) \
+        .agg(F.count("*").alias("posts"))
+    both = expected.join(seen, "path", "full")
+    problems = F.when(F.col("found").isNull(), F.array(F.lit("missing"))).when(
+        F.col("posts").isNull(), F.array_append("found", "unused")).otherwise(F.col("found"))
+    return both.select("path", F.explode(problems).alias("problem"), F.coalesce("posts", F.lit(0)).alias("posts"))
+
+
+AUDIT_IMAGES_SQL_TEMPLATE = """
+SELECT path, problem, posts FROM (
+  SELECT coalesce(e.path, m.path) AS path, coalesce(e.posts, 0) AS posts,
+         unnest([CASE WHEN m.path IS NULL THEN 'missing' END, CASE WHEN e.path IS NULL THEN 'unused' END,
+                 CASE WHEN octet_length(m.content) = 0 THEN 'empty' END,
+                 CASE WHEN octet_length(m.content) > 0 AND hex(m.content) NOT LIKE 'FFD8FF%' THEN 'not_jpeg' END,
+                 CASE WHEN m.length <> octet_length(m.content) THEN 'wrong_length' END]) AS problem
+  FROM (SELECT '{root}' || regexp_replace(image_path, '^\\./', '') AS path, count(*) AS posts
+        FROM content WHERE image_path IS NOT NULL GROUP BY 1) e
+  FULL JOIN media_files m ON m.path = e.path)
+WHERE problem IS NOT NULL"""
+
 ATTACH_MEDIA_SQL_TEMPLATE = """
 SELECT c.content_id, c.image_path, m.path IS NOT NULL AS image_exists, m.length AS file_length
 FROM content c LEFT JOIN media_files m

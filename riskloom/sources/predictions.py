@@ -18,8 +18,8 @@ from riskloom.sources.tables import scan_table
 from riskloom.sources.versions import store, stored
 
 
-def current_predictions(score_log: DataFrame, content: DataFrame) -> DataFrame:
-    """One prediction per scored content row, with its routed action."""
+def latest_scores(score_log: DataFrame) -> DataFrame:
+    """The current score of every post in the log: content_id, risk_label, risk_score, model_version, scored_at."""
     usable = score_log.where(F.col("risk_label").isNotNull() & F.col("risk_score").isNotNull())
     order_key = F.struct(
         (-F.unix_micros(F.col("scored_at"))).alias("newest"),
@@ -30,16 +30,13 @@ def current_predictions(score_log: DataFrame, content: DataFrame) -> DataFrame:
         F.min_by(F.struct("risk_label", "risk_score", "model_version", "scored_at"), order_key)
         .alias("s")
     )
-    joined = latest.join(content.select("content_id", "manual_label"), "content_id", "inner")
-    return joined.select(
-        "content_id",
-        "manual_label",
-        F.col("s.risk_label").alias("risk_label"),
-        F.col("s.risk_score").alias("risk_score"),
-        route_action(F.col("s.risk_label"), F.col("s.risk_score")).alias("recommended_action"),
-        F.col("s.model_version").alias("model_version"),
-        F.col("s.scored_at").alias("scored_at"),
-    )
+    return latest.select("content_id", "s.*")
+
+
+def current_predictions(score_log: DataFrame, content: DataFrame) -> DataFrame:
+    """One prediction per scored content row, with its routed action."""
+    joined = latest_scores(score_log).join(content.select("content_id", "manual_label"), "content_id", "inner")
+    return joined.withColumn("recommended_action", route_action(F.col("risk_label"), F.col("risk_score"))).select(*PREDICTION_COLUMNS)
 
 
 def load_predictions(spark: SparkSession, root: str, content: DataFrame | None = None) -> DataFrame:

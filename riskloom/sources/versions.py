@@ -27,6 +27,13 @@ def read_if_exists(spark: SparkSession, path: str, schema=None, kind: str = "par
         raise
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """Order-independent digest of a table: its row count and the sum of its row hashes."""
+    row_hash = F.xxhash64(*[F.col(c) for c in rows.columns])
+    r = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash.cast("decimal(38,0)")).alias("h")).first()
+    return f"{r['n']}:{r['h']}"
+
+
 def new_version(path: str) -> str:
     return f"{path.rstrip('/')}/version-{uuid.uuid4().hex}"
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskloom.operators import features
-from riskloom.operators.retrieval import top_k_search, window_pieces
+from riskloom.operators.retrieval import approximate_top_k, packed, top_k_search, window_pieces
 
 TEXTS = [("1", "Cheap watch, cheap bag"), ("2", "cheap watch sale"), ("3", "Cheap garden sale"),
          ("4", "a garden café"), ("5", "x")]
@@ -47,7 +47,7 @@ def test_golden_search_order_with_zero_padding(spark):
     q = spark.createDataFrame([(1, "cheap watch"), (2, "zzz unknown")], "qid long, text string")
     qv = features.text_vectors(q, "qid", F.col("text"), vocab)
     specs = _spec(spark, [(1, 5, None, None, None, None), (2, 3, None, None, None, None)])
-    hits = top_k_search(qv, specs, postings, cands).collect()
+    hits = top_k_search(qv, specs, packed(postings), cands).collect()
     first = [(r.content_id, r.similarity) for r in sorted(hits, key=lambda r: r.rank) if r.qid == 1]
     assert first == [("1", 0.9446), ("2", 0.8538), ("3", 0.2562), ("4", 0.0), ("5", 0.0)]
     second = [(r.rank, r.content_id, r.similarity) for r in sorted(hits, key=lambda r: r.rank) if r.qid == 2]
@@ -60,7 +60,7 @@ def test_top_k_is_a_prefix_of_top_k_plus_one(spark):
     qv = features.text_vectors(q, "qid", F.col("text"), vocab)
     lists = []
     for k in (2, 3, 4):
-        hits = top_k_search(qv, _spec(spark, [(1, k, None, None, None, None)]), postings, cands).collect()
+        hits = top_k_search(qv, _spec(spark, [(1, k, None, None, None, None)]), packed(postings), cands).collect()
         lists.append([r.content_id for r in sorted(hits, key=lambda r: r.rank)])
     assert lists[0] == lists[1][:2] and lists[1] == lists[2][:3]
 
@@ -74,7 +74,7 @@ def test_excluded_post_and_identical_copies(spark):
     cands = docs.select("content_id", F.lit("x").alias("risk_label"),
                         F.lit(dt.datetime(2024, 1, 1)).alias("timestamp"))
     qv = postings.where("content_id = 'a'").select(F.lit(1).cast("long").alias("qid"), "term_id", "weight")
-    hits = top_k_search(qv, _spec(spark, [(1, 5, None, None, None, "a")]), postings, cands).collect()
+    hits = top_k_search(qv, _spec(spark, [(1, 5, None, None, None, "a")]), packed(postings), cands).collect()
     ranked = [(r.content_id, r.similarity) for r in sorted(hits, key=lambda r: r.rank)]
     assert ranked == [("b", 1.0), ("c", 0.0)]
 
@@ -93,7 +93,7 @@ def test_filters_restrict_candidates_before_the_cut(spark):
     qv = features.text_vectors(q, "qid", F.col("text"), vocab)
     lo = int(dt.datetime(2024, 1, 4, tzinfo=dt.timezone.utc).timestamp())
     hi = int(dt.datetime(2024, 1, 5, tzinfo=dt.timezone.utc).timestamp())
-    hits = top_k_search(qv, _spec(spark, [(1, 5, "spam", lo, hi, None)]), postings, docs).collect()
+    hits = top_k_search(qv, _spec(spark, [(1, 5, "spam", lo, hi, None)]), packed(postings), docs).collect()
     assert [(r.content_id, r.similarity) for r in hits] == [("c", 0.0)]
 
 
@@ -112,8 +112,9 @@ def test_window_pieces_tile_the_window_exactly(spark, windows):
         assert covered == r.hi or (r.lo == r.hi and not pieces)
 
 
-def test_join_and_scan_methods_return_the_same_hits(spark):
+def test_search_by_blocks_and_by_all_terms_return_the_same_hits(spark, monkeypatch):
     from conftest import data_dir
+    from riskloom.operators import scan
     from riskloom.plans import retrieval as jobs
 
     root = data_dir("sf0.001")
@@ -122,11 +123,73 @@ def test_join_and_scan_methods_return_the_same_hits(spark):
     specs = jobs.request_specs(requests, True).where(F.col("reason").isNull())
     qvecs = features.text_vectors(requests.withColumnRenamed("query_id", "qid"), "qid", F.col("query"),
                                   index.vocab)
-    got = {}
-    for method in ("join", "scan"):
-        rows = top_k_search(qvecs, specs, index.postings, index.snapshot.joined, method=method).collect()
-        got[method] = sorted((r.qid, r.rank, r.content_id, r.similarity) for r in rows)
-    assert got["join"] and got["join"] == got["scan"]
+    hits = lambda rows: sorted((r.qid, r.rank, r.content_id, r.similarity) for r in rows.collect())
+    joined = hits(approximate_top_k(qvecs, specs, index.postings, index.snapshot.joined, cover=1.0))
+    whole = hits(top_k_search(qvecs, specs, index.stored.vectors, index.snapshot.joined))
+    monkeypatch.setattr(scan, "POSTS", 300)
+    monkeypatch.setattr(scan, "QUERIES", 7)
+    cut = hits(top_k_search(qvecs, specs, index.stored.vectors, index.snapshot.joined))
+    assert joined and joined == whole == cut
+
+
+def test_chunks_that_cannot_reach_the_top_are_skipped_without_loss(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+    from riskloom.operators import scan
+
+    rng = np.random.default_rng(2)
+
+    def vectors(n):
+        terms = [np.sort(rng.choice(60, rng.integers(0, 9), replace=False)).astype(np.int32) for _ in range(n)]
+        return terms, [np.round(rng.random(len(t)), 2) / 3 for t in terms]
+
+    (pt, pw), (qt, qw) = vectors(400), vectors(30)
+    ids = [f"c{i:03d}" for i in rng.permutation(400)]
+    posts = pa.table({"content_id": ids, "risk_label": ["a"] * 400, "t": [None] * 400, "terms": pt, "weights": pw})
+    none = pa.nulls(30)
+    k = rng.integers(1, 9, 30)
+    queries = pa.table({"qid": np.arange(30), "k": k, "label": none, "lo": none, "hi": none, "terms": qt, "weights": qw,
+                        "exclude": [ids[0]] * 30})
+    monkeypatch.setattr(scan, "CELLS", 600)
+    got = scan.best_of_part(posts, queries).to_pylist()
+    for q in range(30):
+        scores = {i: sum(w * dict(zip(qt[q], qw[q])).get(t, 0) for t, w in zip(*v)) for i, *v in zip(ids, pt, pw) if i != ids[0]}
+        best = sorted(scores, key=lambda i: (-round(scores[i], 9), i))[:k[q]]
+        assert sorted(best) == sorted(r["content_id"] for r in got if r["qid"] == q)
+
+
+def test_index_takes_in_posts_in_one_step_or_several(spark, tmp_path, monkeypatch):
+    from conftest import data_dir
+    from riskloom.plans import search_index
+    from riskloom.sources.ingest import clean_posts
+    from riskloom.sources.tables import scan_table
+
+    posts = scan_table(spark, data_dir("sf0.001"), "posts")
+    until = lambda day: clean_posts(posts.where(F.col("ingested_at") < F.lit(day).cast("timestamp")))
+    rows = lambda path: sorted((r.content_id, r.ingested_at, tuple(r.terms), tuple(round(w, 9) for w in r.weights))
+                               for r in search_index.open_index(spark, path).vectors.collect())
+    one, many = str(tmp_path / "one"), str(tmp_path / "many")
+    monkeypatch.setattr(search_index, "MOST_SEGMENTS", 2)
+    for path, days in ((one, ["2027-01-01"]), (many, ["2026-09-20", "2026-10-05", "2026-10-05", "2027-01-01"])):
+        search_index.create_index(until("2026-09-10"), path)
+        for day in days:
+            search_index.update_index(until(day), path)
+    assert rows(one) == rows(many) and len(rows(one)) == until("2027-01-01").count()
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    before = rows(one)
+    changed = until("2027-01-01").withColumn("ingested_at", F.expr("ingested_at + interval 1 day")).limit(5)
+    with monkeypatch.context() as patched:
+        patched.setattr(search_index, "publish", stop)
+        try:
+            search_index.update_index(changed, one)
+        except RuntimeError:
+            pass
+    assert rows(one) == before
+    search_index.update_index(changed, one)
+    assert len(rows(one)) == len(before) and rows(one) != before
 
 
 def test_approx_search_keeps_nine_tenths_of_exact_hits(spark):

@@ -71,7 +71,7 @@ def moving_post(spark, tmp_path):
 
 @pytest.mark.parametrize("stopped", ["before the state", "after the state", "before the commit"])
 def test_a_stopped_batch_is_counted_once(spark, tmp_path, moving_post, monkeypatch, stopped):
-    scores = spark.sql("select 'c1' content_id, 'spam' risk_label, 0.9D risk_score, timestamp'2026-09-03' scored_at")
+    scores = spark.sql("select 'c1' content_id, 'spam' risk_label, 0.9D risk_score, 'v1' model_version, timestamp'2026-09-03' scored_at")
     run = lambda: jobs.stream_daily(spark, jobs.posts_source(moving_post), scores, str(tmp_path / "out")).collect()
     if stopped == "before the commit":
         run()
@@ -96,6 +96,15 @@ def test_a_stopped_batch_is_counted_once(spark, tmp_path, moving_post, monkeypat
     assert sorted(map(tuple, run())) == expected
 
 
+def test_a_score_that_arrives_after_its_post_reaches_the_counts(spark, tmp_path, moving_post):
+    days = [datetime.date(2026, 9, 1), datetime.date(2026, 9, 2)]
+    none = spark.createDataFrame([], "content_id string, risk_label string, risk_score double, model_version string, scored_at timestamp")
+    later = none.union(spark.sql("select 'c1', 'safe', 0.9D, 'v1', timestamp'2026-09-03'"))
+    for scores, counts in ((none, [1, 1]), (later, [1, 0])):
+        got = jobs.stream_daily(spark, jobs.posts_source(moving_post), scores, str(tmp_path / "out")).collect()
+        assert sorted(map(tuple, got)) == list(zip(days, counts))
+
+
 def test_state_reads_the_same_after_merging(spark, tmp_path):
     schema = StructType.fromDDL("content_id string, ingested_at timestamp, n long")
     state = PostState(spark, str(tmp_path / "state"), schema, merge_every=2)
