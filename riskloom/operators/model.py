@@ -88,6 +88,22 @@ def stratified_split(content: DataFrame, test_size: float = 0.25, seed: int = 42
     return settled.unionByName(edge)
 
 
+def stratified_folds(content: DataFrame, folds: int = 5, seed: int = 42, buckets: int = 1024) -> DataFrame:
+    """content_id, manual_label, fold (from 0); the folds' numbers of each label differ by at most one.
+
+    Posts of a label are counted off in a seeded order. The order runs through hash buckets
+    that are numbered one by one, so no task sees a whole label.
+    """
+    keyed = content.select("content_id", "manual_label", F.xxhash64(F.lit(seed), F.lit("fold"), F.col("content_id")).alias("h")) \
+        .withColumn("bucket", F.pmod(F.col("h"), F.lit(buckets)))
+    before = F.sum("n").over(Window.partitionBy("manual_label").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
+    starts = keyed.groupBy("manual_label", "bucket").agg(F.count("*").alias("n")).select(
+        "manual_label", "bucket", F.coalesce(before, F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("manual_label", "bucket").orderBy("h", "content_id")) - 1
+    return keyed.withColumn("place", place).join(starts, ["manual_label", "bucket"]).select(
+        "content_id", "manual_label", F.pmod(F.col("before") + F.col("place"), F.lit(folds)).cast("int").alias("fold"))
+
+
 def class_weights(split: DataFrame) -> DataFrame:
     """Balanced weights of the training rows: N / (K * n_class)."""
     train = split.where(F.col("split") == "train")
@@ -228,6 +244,11 @@ def confusion_matrix(scored_holdout: DataFrame, labels: list[str]) -> DataFrame:
 
 def classification_report(confusion: DataFrame) -> DataFrame:
     """Per-class precision, recall, F1 and support, then accuracy, macro and weighted averages."""
+    return class_scores(confusion).select("label", *[F.round(c, 3).alias(c) for c in ("precision", "recall", "f1")], "support")
+
+
+def class_scores(confusion: DataFrame) -> DataFrame:
+    """The rows of ``classification_report`` before rounding."""
     correct = F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(0))
     by_actual = confusion.groupBy(F.col("actual").alias("label")).agg(
         F.sum("n").alias("support"), correct.alias("tp"))
@@ -253,5 +274,5 @@ def classification_report(confusion: DataFrame) -> DataFrame:
     rows = per.unionByName(accuracy.select("label", "p", "r", "total", "f")) \
         .unionByName(macro.select("label", "p", "r", "total", "f")) \
         .unionByName(weighted.select("label", "p", "r", "total", "f"))
-    return rows.select("label", F.round("p", 3).alias("precision"), F.round("r", 3).alias("recall"),
-                       F.round("f", 3).alias("f1"), F.col("total").cast("bigint").alias("support"))
+    return rows.select("label", F.col("p").alias("precision"), F.col("r").alias("recall"), F.col("f").alias("f1"),
+                       F.col("total").cast("bigint").alias("support"))

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import combined_text, humanize, preview
-from riskloom.operators import metrics, ranking
+from riskloom.operators import metrics, ranking, reposts
 from riskloom.operators.joins import load_joined, load_snapshot
 from riskloom.plans.outputs import output_dir
 from riskloom.sources import ingest, media, predictions, reviews, sinks
 from riskloom.sources.tables import scan_table
+from riskloom.sources.versions import store
 from riskloom.operators.joins import JOINED_CTE
 from riskloom.operators.features import TERMS_CTE
 
@@ -50,6 +51,13 @@ def apply_label_reviews(spark: SparkSession, root: str, out_dir: str | None = No
                                  out_dir or output_dir(spark, "apply_label_reviews", root))
 
 
+def repost_campaigns(spark: SparkSession, root: str, least: float = reposts.LEAST, out_dir: str | None = None) -> DataFrame:
+    """Groups of posts that spread nearly the same text; stores the campaign of each post."""
+    snapshot = load_snapshot(spark, root)
+    members = store(reposts.campaign_members(snapshot.content, least), f"{out_dir or output_dir(spark, 'repost_campaigns', root)}/members")
+    return reposts.campaigns(members, snapshot.joined)
+
+
 def export_feature_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the feature table with predictions as CSV and return the rows read back from it."""
     out = out_dir or output_dir(spark, "export_feature_csv", root)
