@@ -130,19 +130,21 @@ def postings_of(vectors: DataFrame) -> DataFrame:
         "content_id", F.col("p.terms").alias("term_id"), F.col("p.weights").alias("weight"))
 
 
-def top_k_search(query_vecs: DataFrame, specs: DataFrame, vectors: DataFrame, candidates: DataFrame) -> DataFrame:
+def top_k_search(query_vecs: DataFrame, specs: DataFrame, vectors: DataFrame, candidates: DataFrame,
+                 least: float = 0.0) -> DataFrame:
     """Exact top-k per query: qid, rank, content_id, similarity (rounded to 4 places).
 
     query_vecs: qid, term_id, weight. specs: qid, k, label (exact filter or null), lo, hi
     (epoch seconds: inclusive lower, exclusive upper, null when open), exclude (content_id
     never returned, or null). vectors: content_id, terms, weights. candidates: content_id,
     risk_label, timestamp of every searchable post; those without a vector have similarity 0.
+    Hits below the similarity ``least`` are left out.
     """
     specs = specs.select(*_SPEC).where(F.col("k") > 0)
     queries = specs.join(packed(query_vecs, "qid"), "qid", "left")
     posts = candidates.select("content_id", "risk_label", F.unix_seconds("timestamp").alias("t")).join(
         vectors.select("content_id", "terms", "weights"), "content_id", "left")
-    return _rank(block_top_k(queries, posts, specs.count(), vectors.count()), specs)
+    return _rank(block_top_k(queries, posts, specs.count(), vectors.count(), least), specs)
 
 
 def approximate_top_k(query_vecs: DataFrame, specs: DataFrame, postings: DataFrame, candidates: DataFrame,

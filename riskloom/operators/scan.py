@@ -46,8 +46,11 @@ def _by_leading_term(posts: pa.Table) -> pa.Table:
     return posts.take(np.argsort(lead, kind="stable"))
 
 
-def best_of_part(posts: pa.Table, queries: pa.Table) -> pa.Table:
-    """``qid``, ``content_id`` and ``similarity`` of the best posts of this part for each query."""
+def best_of_part(posts: pa.Table, queries: pa.Table, least: float = 0.0) -> pa.Table:
+    """``qid``, ``content_id`` and ``similarity`` of the best posts of this part for each query.
+
+    Only similarities of ``least`` or more count, rounded to nine places.
+    """
     posts = _by_leading_term(posts)
     ids = posts.column("content_id").to_numpy()
     later = np.empty(len(ids), np.int64)
@@ -66,7 +69,8 @@ def best_of_part(posts: pa.Table, queries: pa.Table) -> pa.Table:
     row, term, weight = _vectors(posts)
     terms = int(max(term.max(initial=0), q_term.max(initial=0))) + 1
 
-    floor = np.full(len(k), -1, np.int64)  # the k-th best so far, as a rank
+    lowest = (round(least * PLACES) << 32) - 1
+    floor = np.full(len(k), lowest, np.int64)  # the k-th best so far, as a rank
     best = [*[np.empty(0, np.int64)] * 3, np.empty(0)]  # query, post, rank (similarity first, then the smaller id), similarity
     chunk = max(1, CELLS // len(k))
     for start in range(0, len(ids), chunk):
@@ -100,7 +104,7 @@ def best_of_part(posts: pa.Table, queries: pa.Table) -> pa.Table:
         enough = floor[active]
         if len(rank) > most:
             enough = np.maximum(enough, np.partition(rank, len(rank) - most, axis=0)[len(rank) - most] - 1)
-        post, q = np.nonzero(rank > np.maximum(enough, -1))
+        post, q = np.nonzero(rank > np.maximum(enough, lowest))
         best = [np.concatenate(x) for x in zip(best, (active[q], post + start, rank[post, q], similarity[post, q]))]
         order = np.lexsort((-best[2], best[0]))
         place = np.arange(len(order)) - np.searchsorted(best[0][order], best[0][order])
@@ -112,7 +116,7 @@ def best_of_part(posts: pa.Table, queries: pa.Table) -> pa.Table:
                      "similarity": best[3]})
 
 
-def block_top_k(queries: DataFrame, posts: DataFrame, n_queries: int, n_posts: int) -> DataFrame:
+def block_top_k(queries: DataFrame, posts: DataFrame, n_queries: int, n_posts: int, least: float = 0.0) -> DataFrame:
     """The best posts of each part for every query: ``qid``, ``content_id``, ``similarity``.
 
     ``queries``: qid, k, label, lo, hi, exclude, terms, weights. ``posts``: content_id,
@@ -134,7 +138,7 @@ def block_top_k(queries: DataFrame, posts: DataFrame, n_queries: int, n_posts: i
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         if len(left) and len(right):
-            return best_of_part(left, right)
+            return best_of_part(left, right, least)
         return pa.table({"qid": right.column("qid").slice(0, 0), "content_id": pa.array([], pa.string()), "similarity": pa.array([], pa.float64())})
 
     return (dealt(posts, "part", "content_id", parts, "block", blocks).groupBy("cell")
