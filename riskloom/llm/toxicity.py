@@ -27,8 +27,8 @@ from riskloom.llm.rows import KEY, keyed
 
 #: Labelled texts of each class that the model learns from.
 PER_CLASS = 4000
-#: Lengths of the word starts that are tried as insults, and the most that are kept.
-STARTS, MOST_STARTS = range(4, 11), 5000
+#: Lengths of the word starts that are tried as insults.
+STARTS = range(4, 11)
 
 WORDS = {
     "insult": {"idiot", "moron", "stupid", "scum", "worthless", "pathetic", "imbecile", "vermin"},
@@ -150,7 +150,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> tup
     least = max(2, 0.02 * toxic)
     telling = word_starts(sample).where((F.col("toxic") >= least) & (
         (F.col("toxic") + 0.5) / (toxic + 1) > 20 * (F.col("clean") + 0.5) / (clean + 1)))
-    weights = insult_weights([tuple(r) for r in telling.orderBy(F.desc("toxic"), "start").limit(MOST_STARTS).collect()],
+    weights = insult_weights([tuple(r) for r in telling.orderBy(F.desc("toxic"), "start").collect()],
                              toxic, clean)
     rows = scored(sample.select(F.lit(0).cast("long"), F.col("y").cast("long"), "text"), weights, None).collect()
     if not toxic or not clean:
