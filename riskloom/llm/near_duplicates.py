@@ -1,4 +1,4 @@
-"""Join texts whose word shingles are similar: a MinHash forest proposes, exact sets decide.
+"""Join texts whose word shingles are similar: MinHash signatures propose, exact sets decide.
 
 1. Every distinct text gets a signature, read as one label per tree. Texts that share a
    label's prefix hang below the same node of that tree.
@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.components import components
 from riskloom.llm.rows import KEY, keyed, sorted_groups, texts
 from riskloom.llm.words import shingles
+from riskloom.operators.components import components
 
 WORDS, LEAST = 5, 0.8
 TREES, DEPTH = 16, 6
@@ -168,7 +168,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = WORDS, least: float = L
         t, F.substring("signature", t * DEPTH + 1, prefix))))
     below = signed.where("signature is not null").select(node.alias("node"), "text_hash", "signature")
     proposed = linked(cells(below, "node", SIGNATURE_BLOCK), alike_signatures(least))
-    families = components(proposed.select("text_hash", "leader"))
+    families = components(proposed.select("text_hash", "leader")).toDF("text_hash", "root")
 
     members = families.join(signed.select(*KEY), "text_hash").select("root", *KEY)
     whole = texts(docs).join(members.select(*KEY), KEY).dropDuplicates(KEY).select("text_hash", "text")
@@ -176,7 +176,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = WORDS, least: float = L
     verified = linked(met.select("cell", "text_hash", "block", "alone", "text"), alike_texts(words, least)).checkpoint()
 
     links = verified.groupBy("text_hash").agg(F.sum("links").alias("links")).where("links > 0")
-    roots = components(verified.select("text_hash", "leader"))
+    roots = components(verified.select("text_hash", "leader")).toDF("text_hash", "root")
     rooted = signed.select(*KEY).join(roots, "text_hash", "left").withColumn("root", F.coalesce("root", "text_hash"))
     first = rooted.groupBy("root").agg(F.min(F.struct(*KEY)).alias("first"))
     classes = (rooted.join(first, "root").join(links, "text_hash", "left")
