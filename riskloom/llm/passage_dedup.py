@@ -1,10 +1,14 @@
-"""Remove passages that repeat earlier text, wherever in a sentence they begin and end.
+"""Remove passages that repeat earlier text.
 
-Runs of 13 words are hashed, and of every 13 neighbouring runs the one with the smallest
-hash is an anchor. The choice depends on nothing but these words, so a passage of 25 words
-or more has the same anchors wherever it is pasted. One aggregation finds the earliest
-document of each anchor. Anchors of a passage touch each other; up to 12 words before the
-first and behind the last are compared by one byte each, which travels with the anchor.
+Texts are cut into units: a line, or a clause within one. Normalised units are hashed, one
+aggregation over the corpus finds the earliest document of each digest, and units that an
+earlier text has are repeats. A passage is a stretch of repeated text that is long enough.
+
+A unit of 25 words or more may hold a passage that was pasted into it. There, runs of 13
+words are hashed as well; of every 13 neighbouring runs the one with the smallest hash is
+an anchor. The choice depends on nothing but these words, so both copies of a passage have
+the same anchors. The hashes of the words around an anchor travel with it and show where
+the passage begins and ends.
 """
 
 from __future__ import annotations
@@ -17,38 +21,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.repeats import without
+from riskloom.llm.repeats import covered_segments, later_occurrences, runs, segments, without
 from riskloom.llm.rows import KEY, keyed, texts, unpacked
 from riskloom.llm.words import run_hashes, spaced_words
 
+#: A unit ends with its line, or at punctuation before white space.
+UNITS = r"(?:[^\n.!?,;:]++|[.!?,;:](?=\S))*+(?:[.!?,;:][^\S\n]*|\n|\Z)"
 MIN_WORDS = 25
+#: Units of fewer words recur by chance, so a passage neither begins nor ends with them.
+CHANCE = 3
 RUN = 13
 AROUND = RUN - 1
-#: A passage that reaches only so few words into a neighbouring sentence does so by chance.
-CHANCE = 3
+LONG = 2 * RUN - 1
 _OFFSETS = np.concatenate([np.arange(-AROUND, 0), np.arange(RUN, RUN + AROUND)])
 
 
-def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the chosen runs; none in texts too short for a passage."""
-    runs = run_hashes(words, tuple(range(RUN)))
-    if len(runs) < RUN:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    least = np.lib.stride_tricks.sliding_window_view(runs, RUN).argmin(1)
-    chosen = np.zeros(len(runs), bool)
-    chosen[np.arange(len(least)) + least] = True
-    at = np.flatnonzero(chosen)
-    return at, runs[at]
-
+def anchors(text: str, units: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions and hashes of the chosen runs within long units, and the hashes of all words."""
+    long = [(a, b) for a, b in units if b - a >= 2 * LONG - 1 and len(text[a:b].split()) >= LONG]
+    if not long:
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
+    starts, _, words = spaced_words(text)
+    hashes = run_hashes(words, tuple(range(RUN)))
+    least = np.lib.stride_tricks.sliding_window_view(hashes, RUN).argmin(1)
+    at = np.unique(np.arange(len(least)) + least)
+    unit = np.searchsorted([a for a, _ in long], starts, "right") - 1
+    inside = (unit >= 0) & (starts < np.array([b for _, b in long])[unit])
+    at = at[inside[at] & inside[at + RUN - 1] & (unit[at] == unit[at + RUN - 1])]
+    return at, hashes[at], words
 
-def neighbours(values: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The values of the words before and behind each anchor; 0 outside the text."""
-    return np.pad(values, AROUND)[at[:, None] + _OFFSETS + AROUND]
 
-
-def tags(words: np.ndarray) -> np.ndarray:
-    """One byte per word, never 0."""
-    return (words % np.uint64(255) + np.uint64(1)).astype(np.uint8)
+def neighbours(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The hashes of the words before and behind each anchor; 0 outside the text."""
+    return np.pad(words, AROUND)[at[:, None] + _OFFSETS + AROUND]
 
 
 def reach(same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,71 +62,72 @@ def reach(same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             np.logical_and.accumulate(same[:, AROUND:], 1).sum(1))
 
 
-def repeated_words(words: np.ndarray, earlier: list[bytes]) -> np.ndarray:
-    """For each word: does it repeat text of earlier documents or an earlier place of its own."""
-    edges = np.zeros(len(words) + 1, np.int64)
-
-    def cover(start: np.ndarray, stop: np.ndarray) -> None:
-        np.add.at(edges, np.minimum(start, stop), 1)
-        np.add.at(edges, stop, -1)
-
-    if len(earlier):
+def pasted_words(text: str, units: list[tuple[int, int]], earlier: list[bytes]) -> list[tuple[int, int]]:
+    """First word and end of each stretch around an anchor that repeats earlier text or an earlier place of this one."""
+    at, hashes, words = anchors(text, units)
+    if not len(at):
+        return []
+    out = []
+    if earlier:
         found = np.frombuffer(b"".join(earlier), np.uint8).reshape(len(earlier), -1)
-        at, around = found[:, :4].copy().view("<i4")[:, 0].astype(np.int64), found[:, 4:]
-        before, behind = reach((neighbours(tags(words), at) == around) & (around > 0))
-        cover(at - before, at + RUN + behind)
-    at, runs = anchors(words)
-    _, first, which = np.unique(runs, return_index=True, return_inverse=True)
+        place, around = found[:, :4].copy().view("<i4")[:, 0].astype(np.int64), found[:, 4:].copy().view(np.uint64)
+        before, behind = reach((neighbours(words, place) == around) & (around > 0))
+        out += zip((place - before).tolist(), (place + RUN + behind).tolist())
+    _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
     again = first[which] < np.arange(len(at))
     if again.any():
-        at, origin = at[again], at[first[which]][again]
-        own = neighbours(words, at)
+        place, origin = at[again], at[first[which]][again]
+        own = neighbours(words, place)
         before, behind = reach((own == neighbours(words, origin)) & (own > 0))
-        cover(np.maximum(at - before, origin + RUN + behind), at + RUN + behind)
-    return edges[:-1].cumsum() > 0
-
-
-def passages(text: str, earlier: list[bytes], min_words: int) -> list[tuple[int, int]]:
-    """Start and end of each repeated passage, with the white space behind it."""
-    starts, stops, words = spaced_words(text)
-    covered = repeated_words(words, earlier)
-    turns = np.flatnonzero(np.diff(np.concatenate([[False], covered, [False]]).view(np.int8))).tolist()
-
-    def begins(i: int) -> bool:
-        """Whether a sentence or line begins with this word."""
-        return i in (0, len(words)) or text[stops[i - 1] - 1] in ".!?" or "\n" in text[stops[i - 1]:starts[i]]
-
-    out = []
-    for a, b in zip(turns[::2], turns[1::2]):
-        if b - a < min_words:
-            continue
-        if not begins(a):
-            a = next((i for i in range(a + CHANCE, a, -1) if begins(i)), a)
-        if not begins(b):
-            b = next((i for i in range(b - CHANCE, b) if begins(i)), b)
-        if b - a >= min_words:
-            out.append((int(starts[a]), int(starts[b]) if b < len(words) else len(text)))
-    return out
+        out += zip(np.maximum(place - before, origin + RUN + behind).tolist(), (place + RUN + behind).tolist())
+    return [(a, b) for a, b in out if a < b]
+
+
+def passages(text: str, covered, earlier: list[bytes], min_words: int) -> list[tuple[int, int]]:
+    """Start and end of each passage, given the ranges of repeated units and the repeated anchors."""
+    units = segments(text, UNITS)
+    pasted = pasted_words(text, units, earlier)
+    if not pasted and not len(covered):
+        return []
+    starts = spaced_words(text)[0]
+    repeated = np.zeros(len(starts) + 2, bool)
+    for a, b in pasted:
+        repeated[a + 1:b + 1] = True
+    for first, last in runs(covered_segments(covered, len(units))):
+        while first <= last and len(text[slice(*units[first])].split()) < CHANCE:
+            first += 1
+        while last > first and len(text[slice(*units[last])].split()) < CHANCE:
+            last -= 1
+        if first <= last:
+            a, b = np.searchsorted(starts, [units[first][0], units[last][1]])
+            repeated[a + 1:b + 1] = True
+    turns = np.flatnonzero(np.diff(repeated.view(np.int8)))
+    # A stretch that reaches only a few words into a neighbouring unit does so by chance.
+    edges = np.append(np.searchsorted(starts, [a for a, _ in units]), len(starts))
+    after, before = edges[np.searchsorted(edges, turns[::2])], edges[np.searchsorted(edges, turns[1::2], "right") - 1]
+    first = np.where(after - turns[::2] <= CHANCE, after, turns[::2])
+    end = np.where(turns[1::2] - before <= CHANCE, before, turns[1::2])
+    return [(int(starts[a]), int(starts[b]) if b < len(starts) else len(text))
+            for a, b in zip(first.tolist(), end.tolist()) if b - a >= min_words]
 
 
 def earlier_anchors(docs: DataFrame) -> DataFrame:
     """``key``, ``text_hash``, ``earlier``: anchors that a document with a smaller key has too.
 
-    Each is the position as four bytes, then the tags of the words around the anchor there.
+    Each is the position as four bytes, then the hashes of the words around the anchor there.
     """
     def find(batches: Iterator[pa.RecordBatch], around: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text_hash, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                words = spaced_words(text)[2]
-                at, runs = anchors(words)
-                if not len(at):
-                    continue
-                held = neighbours(tags(words), at) if around else at.astype("<i4")
-                width = held.nbytes // len(at)
-                fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(at), [None, pa.py_buffer(held.tobytes())])
-                names = ["key", "text_hash", "anchor", "held"]
-                yield pa.record_batch([pa.array(np.full(len(at), key)), pa.array(np.full(len(at), text_hash)),
-                                       pa.array(runs.view(np.int64)), fixed.cast(pa.binary())], names)
+                at, hashes, words = anchors(text, segments(text, UNITS))
+                for i in range(0, len(at), 10_000):
+                    part = at[i:i + 10_000]
+                    held = neighbours(words, part) if around else part.astype("<i4")
+                    width = held.nbytes // len(part)
+                    fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(part), [None, pa.py_buffer(held.tobytes())])
+                    yield pa.record_batch([pa.array(np.full(len(part), key)), pa.array(np.full(len(part), text_hash)),
+                                           pa.array(hashes[i:i + 10_000].view(np.int64)), fixed.cast(pa.binary())],
+                                          ["key", "text_hash", "anchor", "held"])
 
     schema = "key long, text_hash long, anchor long, held binary"
     first = (texts(docs).mapInArrow(lambda b: find(b, True), schema).groupBy("anchor")
@@ -134,27 +140,24 @@ def earlier_anchors(docs: DataFrame) -> DataFrame:
 def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Rows of ``docs`` with repeated passages cut from ``text``, and the cuts in ``removed_passages``.
 
-    A passage is a stretch of at least ``min_words`` words that occurs in an earlier
-    document (by id) or earlier in the same one; letter case and white space don't count.
-    Passages of fewer than 25 words may be missed. Shorter phrases that many clean texts
-    use stay. ``removed_passages`` has the spans as offsets in the original text, end
-    exclusive.
-
-    One passage end in about 256 takes a word too many, because the words at the ends are
-    compared by one byte.
+    A passage is a stretch of at least ``min_words`` words that repeats an earlier document
+    (by id) or an earlier place of its own, line by line and clause by clause; letter case
+    and white space don't count. A clause that is repeated only in part stays, unless the
+    part has 25 words or more. ``removed_passages`` has the spans as offsets in the original
+    text, end exclusive.
 
     Null, empty and unrepeated texts stay as they are. Rows without an id rank by the
     hash of their text; rows that repeat an id never cut each other. Other columns pass
     through; a column named ``removed_passages`` is replaced.
     """
     @F.pandas_udf("text string, removed array<struct<start:int,stop:int>>")
-    def cut(text: pd.Series, earlier: pd.Series) -> pd.DataFrame:
+    def cut(text: pd.Series, covered: pd.Series, earlier: pd.Series) -> pd.DataFrame:
         out = []
-        for t, found in zip(text, earlier):
-            spans = [] if t is None else passages(t, [] if found is None else list(found), min_words)
+        for t, ranges, found in zip(text, covered, earlier):
+            spans = [] if t is None else passages(t, [] if ranges is None else ranges, [] if found is None else list(found), min_words)
             out.append((without(t, spans) if spans else t, [{"start": a, "stop": b} for a, b in spans]))
         return pd.DataFrame(out, columns=["text", "removed"])
 
-    done = (keyed(docs).join(earlier_anchors(docs), KEY, "left")
-            .withColumn("cut", cut(F.col("row.text"), F.col("earlier"))))
+    done = (keyed(docs).join(later_occurrences(docs, UNITS, 1), KEY, "left").join(earlier_anchors(docs), KEY, "left")
+            .withColumn("cut", cut(F.col("row.text"), F.col("covered"), F.col("earlier"))))
     return unpacked(done, docs.columns, text=F.col("cut.text"), removed_passages=F.col("cut.removed"))
