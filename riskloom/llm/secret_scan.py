@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
+import functools
 import math
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,27 +19,43 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
-#: Least entropy in bits per character of a window, by the characters that the string uses.
-LEAST_BITS = {"digits": 3.1, "hex": 3.0, "letters and digits": 3.7, "base64": 3.7}
-#: Strings that look random but are public: UUIDs, digests named as such, paths, and placeholders.
+#: How many different characters a random string of each class draws from.
+CLASSES = {"digits": 10, "hex": 16, "one case and digits": 36, "letters": 52, "letters and digits": 62, "base64": 64}
+#: Share of random windows whose entropy is high enough to be found.
+FOUND = 0.99
+#: Strings that look random but are public: UUIDs, digests named as such, paths, joined words, and placeholders.
 ALLOWED = [
     re.compile(r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"),
     re.compile(r"(?i)sha(1|256|384|512)-.*"),
     re.compile(r"/?([A-Za-z]+[/_-])+[A-Za-z]*[0-9]{0,4}"),
+    re.compile(r"[A-Z]?[a-z]{2,}([A-Z][a-z]{2,})*"),
     re.compile(r"(?i).*(example|placeholder|changeme|abcdefgh|12345678).*"),
 ]
 _PLOGP = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
 
+@functools.cache
+def least_bits(kind: str) -> float:
+    """The entropy in bits per character that a share of ``FOUND`` of random windows of a class reaches."""
+    drawn = np.random.default_rng(1).integers(0, CLASSES[kind], (20_000, WINDOW))
+    alike = (drawn[:, :, None] == drawn[:, None, :]).sum(2)
+    return float(np.quantile(math.log2(WINDOW) - np.log2(alike).mean(1), 1 - FOUND, method="lower")) - 1e-9
+
+
 def character_class(text: str) -> str | None:
-    """The narrowest class that holds the string; words without digits have none."""
-    if not any(c.isdigit() for c in text):
+    """The narrowest class that holds the string; words of one case without digits have none."""
+    one_case = text in (text.lower(), text.upper())
+    if one_case and not any(c.isdigit() for c in text):
         return None
     if text.isdigit():
         return "digits"
     if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", text):
         return "hex"
-    return "letters and digits" if text.isalnum() else "base64"
+    if text.isalpha():
+        return "letters"
+    if not text.isalnum():
+        return "base64"
+    return "one case and digits" if one_case else "letters and digits"
 
 
 def random_stretch(text: str, least: float) -> tuple[int, int] | None:
@@ -74,7 +91,7 @@ def spans(text: str) -> list[tuple[int, int, str]]:
             continue
         if any(a < m.end() and m.start() < b for a, b in known):
             continue
-        if found := random_stretch(m.group(), LEAST_BITS[kind]):
+        if found := random_stretch(m.group(), least_bits(kind)):
             out.append((m.start() + found[0], m.start() + found[1], "entropy"))
     return sorted(out, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
