@@ -21,34 +21,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.repeats import covered_segments, later_occurrences, runs, segments, without
+from riskloom.llm.repeats import without
 from riskloom.llm.rows import KEY, keyed, texts, unpacked
-from riskloom.llm.words import run_hashes, spaced_words
+from riskloom.llm.words import code_points, run_hashes, span_hashes, spaced_words
 
-#: A unit ends with its line, or at punctuation before white space.
-UNITS = r"(?:[^\n.!?,;:]++|[.!?,;:](?=\S))*+(?:[.!?,;:][^\S\n]*|\n|\Z)"
 MIN_WORDS = 25
-#: Units of fewer words recur by chance, so a passage neither begins nor ends with them.
+#: Fewer words of a unit recur by chance, so a passage neither begins nor ends with them.
 CHANCE = 3
 RUN = 13
 AROUND = RUN - 1
 LONG = 2 * RUN - 1
 _OFFSETS = np.concatenate([np.arange(-AROUND, 0), np.arange(RUN, RUN + AROUND)])
+_ENDS = code_points(".!?,;:")
 
 
-def anchors(text: str, units: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions and hashes of the chosen runs within long units, and the hashes of all words."""
-    long = [(a, b) for a, b in units if b - a >= 2 * LONG - 1 and len(text[a:b].split()) >= LONG]
-    if not long:
-        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
-    starts, _, words = spaced_words(text)
+def unit_edges(text: str, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The first word of each unit, then the number of words. A unit ends with its line or at punctuation."""
+    codes = code_points(text)
+    ends = np.isin(codes[stops - 1], _ENDS)
+    lines = np.append(0, (codes == ord("\n")).cumsum())
+    ends[:-1] |= lines[starts[1:]] > lines[stops[:-1]]
+    ends[-1:] = True
+    return np.append(0, np.flatnonzero(ends) + 1)
+
+
+def anchors(words: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of the chosen runs within long units."""
+    sizes = np.diff(edges)
+    if not (sizes >= LONG).any():
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
     hashes = run_hashes(words, tuple(range(RUN)))
     least = np.lib.stride_tricks.sliding_window_view(hashes, RUN).argmin(1)
     at = np.unique(np.arange(len(least)) + least)
-    unit = np.searchsorted([a for a, _ in long], starts, "right") - 1
-    inside = (unit >= 0) & (starts < np.array([b for _, b in long])[unit])
-    at = at[inside[at] & inside[at + RUN - 1] & (unit[at] == unit[at + RUN - 1])]
-    return at, hashes[at], words
+    unit = np.repeat(np.arange(len(sizes)), sizes)
+    at = at[(sizes[unit[at]] >= LONG) & (unit[at] == unit[at + RUN - 1])]
+    return at, hashes[at]
 
 
 def neighbours(words: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -62,78 +69,95 @@ def reach(same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             np.logical_and.accumulate(same[:, AROUND:], 1).sum(1))
 
 
-def pasted_words(text: str, units: list[tuple[int, int]], earlier: list[bytes]) -> list[tuple[int, int]]:
-    """First word and end of each stretch around an anchor that repeats earlier text or an earlier place of this one."""
-    at, hashes, words = anchors(text, units)
-    if not len(at):
-        return []
-    out = []
-    if earlier:
-        found = np.frombuffer(b"".join(earlier), np.uint8).reshape(len(earlier), -1)
-        place, around = found[:, :4].copy().view("<i4")[:, 0].astype(np.int64), found[:, 4:].copy().view(np.uint64)
-        before, behind = reach((neighbours(words, place) == around) & (around > 0))
-        out += zip((place - before).tolist(), (place + RUN + behind).tolist())
+def repeats_of_own(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes occurred before, and where first."""
     _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-    again = first[which] < np.arange(len(at))
-    if again.any():
-        place, origin = at[again], at[first[which]][again]
-        own = neighbours(words, place)
-        before, behind = reach((own == neighbours(words, origin)) & (own > 0))
-        out += zip(np.maximum(place - before, origin + RUN + behind).tolist(), (place + RUN + behind).tolist())
-    return [(a, b) for a, b in out if a < b]
-
-
-def passages(text: str, covered, earlier: list[bytes], min_words: int) -> list[tuple[int, int]]:
-    """Start and end of each passage, given the ranges of repeated units and the repeated anchors."""
-    units = segments(text, UNITS)
-    pasted = pasted_words(text, units, earlier)
-    if not pasted and not len(covered):
+    again = np.flatnonzero(first[which] < np.arange(len(hashes)))
+    return again, first[which][again]
+
+
+def passages(text: str, earlier: list[bytes], min_words: int) -> list[tuple[int, int]]:
+    """Start and end of each passage, given the units and anchors that earlier documents have."""
+    starts, stops, words = spaced_words(text)
+    if len(words) < min_words:
         return []
-    starts = spaced_words(text)[0]
-    repeated = np.zeros(len(starts) + 2, bool)
-    for a, b in pasted:
-        repeated[a + 1:b + 1] = True
-    for first, last in runs(covered_segments(covered, len(units))):
-        while first <= last and len(text[slice(*units[first])].split()) < CHANCE:
-            first += 1
-        while last > first and len(text[slice(*units[last])].split()) < CHANCE:
-            last -= 1
-        if first <= last:
-            a, b = np.searchsorted(starts, [units[first][0], units[last][1]])
-            repeated[a + 1:b + 1] = True
-    turns = np.flatnonzero(np.diff(repeated.view(np.int8)))
-    # A stretch that reaches only a few words into a neighbouring unit does so by chance.
-    edges = np.append(np.searchsorted(starts, [a for a, _ in units]), len(starts))
-    after, before = edges[np.searchsorted(edges, turns[::2])], edges[np.searchsorted(edges, turns[1::2], "right") - 1]
-    first = np.where(after - turns[::2] <= CHANCE, after, turns[::2])
-    end = np.where(turns[1::2] - before <= CHANCE, before, turns[1::2])
-    return [(int(starts[a]), int(starts[b]) if b < len(starts) else len(text))
-            for a, b in zip(first.tolist(), end.tolist()) if b - a >= min_words]
-
-
-def earlier_anchors(docs: DataFrame) -> DataFrame:
-    """``key``, ``text_hash``, ``earlier``: anchors that a document with a smaller key has too.
-
-    Each is the position as four bytes, then the hashes of the words around the anchor there.
+    edges = unit_edges(text, starts, stops)
+    cover = np.zeros(len(words) + 1, np.int64)
+
+    def repeat(first: np.ndarray, end: np.ndarray) -> None:
+        np.add.at(cover, np.minimum(first, end), 1)
+        np.add.at(cover, end, -1)
+
+    units = np.frombuffer(b"".join(e for e in earlier if len(e) == 8), "<i4").reshape(-1, 2).astype(np.int64)
+    repeat(units[:, 0], units[:, 1])
+    again, _ = repeats_of_own(span_hashes(words, edges[:-1], edges[1:]))
+    repeat(edges[again], edges[again + 1])
+
+    found = np.frombuffer(b"".join(e for e in earlier if len(e) > 8), np.uint8).reshape(-1, 8 + 8 * len(_OFFSETS))
+    at, around = found[:, :4].copy().view("<i4")[:, 0].astype(np.int64), found[:, 8:].copy().view(np.uint64)
+    before, behind = reach((neighbours(words, at) == around) & (around > 0))
+    repeat(at - before, at + RUN + behind)
+    at, hashes = anchors(words, edges)
+    again, origin = repeats_of_own(hashes)
+    own = neighbours(words, at[again])
+    before, behind = reach((own == neighbours(words, at[origin])) & (own > 0))
+    repeat(np.maximum(at[again] - before, at[origin] + RUN + behind), at[again] + RUN + behind)
+
+    out = []
+    turns = np.flatnonzero(np.diff(np.concatenate([[False], cover[:-1].cumsum() > 0, [False]]).view(np.int8))).tolist()
+    for a, b in zip(turns[::2], turns[1::2]):
+        while b - a >= min_words and (after := int(edges[np.searchsorted(edges, a, "right")])) - a < CHANCE:
+            a = after
+        while b - a >= min_words and b - (before := int(edges[np.searchsorted(edges, b) - 1])) < CHANCE:
+            b = before
+        if b - a >= min_words:
+            out.append((int(starts[a]), int(starts[b]) if b < len(words) else len(text)))
+    return out
+
+
+def earlier_text(docs: DataFrame) -> DataFrame:
+    """``key``, ``text_hash``, ``earlier``: units and anchors that a document with a smaller key has too.
+
+    Each is its first word and end as four bytes each; the hashes of the words around an anchor follow.
     """
-    def find(batches: Iterator[pa.RecordBatch], around: bool) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch], first: bool) -> Iterator[pa.RecordBatch]:
+        def packed(rows: list) -> pa.RecordBatch:
+            sizes = [len(r[2]) for r in rows]
+            keys = [pa.array(np.repeat(np.array([r[i] for r in rows], np.int64), sizes)) for i in (0, 1)]
+            return pa.record_batch([*keys, pa.array(np.concatenate([r[2] for r in rows]).view(np.int64)),
+                                    pa.concat_arrays([r[3] for r in rows])], ["key", "text_hash", "digest", "held"])
+
+        def binary(values: np.ndarray) -> pa.Array:
+            width = values.nbytes // len(values)
+            return pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(values), [None, pa.py_buffer(values.tobytes())]).cast(pa.binary())
+
+        rows, held = [], 0
         for batch in batches:
             for key, text_hash, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                at, hashes, words = anchors(text, segments(text, UNITS))
+                starts, stops, words = spaced_words(text)
+                if not len(words):
+                    continue
+                edges = unit_edges(text, starts, stops)
+                spans = np.stack([edges[:-1], edges[1:]], 1).astype("<i4")
+                rows.append((key, text_hash, span_hashes(words, edges[:-1], edges[1:]),
+                             pa.nulls(len(spans), pa.binary()) if first else binary(spans)))
+                at, hashes = anchors(words, edges)
                 for i in range(0, len(at), 10_000):
                     part = at[i:i + 10_000]
-                    held = neighbours(words, part) if around else part.astype("<i4")
-                    width = held.nbytes // len(part)
-                    fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(part), [None, pa.py_buffer(held.tobytes())])
-                    yield pa.record_batch([pa.array(np.full(len(part), key)), pa.array(np.full(len(part), text_hash)),
-                                           pa.array(hashes[i:i + 10_000].view(np.int64)), fixed.cast(pa.binary())],
-                                          ["key", "text_hash", "anchor", "held"])
-
-    schema = "key long, text_hash long, anchor long, held binary"
-    first = (texts(docs).mapInArrow(lambda b: find(b, True), schema).groupBy("anchor")
-             .agg(F.min(F.struct("key", "held")).alias("first"), F.max("key").alias("last")).where("first.key < last")
-             .select("anchor", F.col("first.key").alias("first_key"), F.col("first.held").alias("around")))
-    return (texts(docs).mapInArrow(lambda b: find(b, False), schema).join(first, "anchor").where("key > first_key")
+                    rows.append((key, text_hash, hashes[i:i + 10_000], binary(
+                        neighbours(words, part) if first else np.stack([part, part + RUN], 1).astype("<i4"))))
+                held += len(spans) + 10 * len(at)
+                if held > 100_000:
+                    yield packed(rows)
+                    rows, held = [], 0
+        if rows:
+            yield packed(rows)
+
+    schema = "key long, text_hash long, digest long, held binary"
+    origin = (texts(docs).mapInArrow(lambda b: find(b, True), schema).groupBy("digest")
+              .agg(F.min(F.struct("key", "held")).alias("first"), F.max("key").alias("last")).where("first.key < last")
+              .select("digest", F.col("first.key").alias("first_key"), F.coalesce("first.held", F.lit(b"")).alias("around")))
+    return (texts(docs).mapInArrow(lambda b: find(b, False), schema).join(origin, "digest").where("key > first_key")
             .groupBy(*KEY).agg(F.collect_set(F.concat("held", "around")).alias("earlier")))
 
 
@@ -151,13 +175,13 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     through; a column named ``removed_passages`` is replaced.
     """
     @F.pandas_udf("text string, removed array<struct<start:int,stop:int>>")
-    def cut(text: pd.Series, covered: pd.Series, earlier: pd.Series) -> pd.DataFrame:
+    def cut(text: pd.Series, earlier: pd.Series) -> pd.DataFrame:
         out = []
-        for t, ranges, found in zip(text, covered, earlier):
-            spans = [] if t is None else passages(t, [] if ranges is None else ranges, [] if found is None else list(found), min_words)
+        for t, found in zip(text, earlier):
+            spans = [] if t is None else passages(t, [] if found is None else list(found), min_words)
             out.append((without(t, spans) if spans else t, [{"start": a, "stop": b} for a, b in spans]))
         return pd.DataFrame(out, columns=["text", "removed"])
 
-    done = (keyed(docs).join(later_occurrences(docs, UNITS, 1), KEY, "left").join(earlier_anchors(docs), KEY, "left")
-            .withColumn("cut", cut(F.col("row.text"), F.col("covered"), F.col("earlier"))))
+    done = (keyed(docs).join(earlier_text(docs), KEY, "left")
+            .withColumn("cut", cut(F.col("row.text"), F.col("earlier"))))
     return unpacked(done, docs.columns, text=F.col("cut.text"), removed_passages=F.col("cut.removed"))
