@@ -39,8 +39,7 @@ def unit_edges(text: str, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """The first word of each unit, then the number of words. A unit ends with its line or at punctuation."""
     codes = code_points(text)
     ends = np.isin(codes[stops - 1], _ENDS)
-    lines = np.append(0, (codes == ord("\n")).cumsum())
-    ends[:-1] |= lines[starts[1:]] > lines[stops[:-1]]
+    ends[np.searchsorted(starts, np.flatnonzero(codes == ord("\n"))) - 1] = True
     ends[-1:] = True
     return np.append(0, np.flatnonzero(ends) + 1)
 
@@ -95,13 +94,15 @@ def passages(text: str, earlier: list[bytes], min_words: int) -> list[tuple[int,
 
     found = np.frombuffer(b"".join(e for e in earlier if len(e) > 8), np.uint8).reshape(-1, 8 + 8 * len(_OFFSETS))
     at, around = found[:, :4].copy().view("<i4")[:, 0].astype(np.int64), found[:, 8:].copy().view(np.uint64)
-    before, behind = reach((neighbours(words, at) == around) & (around > 0))
-    repeat(at - before, at + RUN + behind)
+    if len(at):
+        before, behind = reach((neighbours(words, at) == around) & (around > 0))
+        repeat(at - before, at + RUN + behind)
     at, hashes = anchors(words, edges)
     again, origin = repeats_of_own(hashes)
-    own = neighbours(words, at[again])
-    before, behind = reach((own == neighbours(words, at[origin])) & (own > 0))
-    repeat(np.maximum(at[again] - before, at[origin] + RUN + behind), at[again] + RUN + behind)
+    if len(again):
+        own = neighbours(words, at[again])
+        before, behind = reach((own == neighbours(words, at[origin])) & (own > 0))
+        repeat(np.maximum(at[again] - before, at[origin] + RUN + behind), at[again] + RUN + behind)
 
     out = []
     turns = np.flatnonzero(np.diff(np.concatenate([[False], cover[:-1].cumsum() > 0, [False]]).view(np.int8))).tolist()
