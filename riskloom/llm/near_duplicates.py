@@ -1,10 +1,13 @@
 """Join texts whose word shingles are similar: MinHash signatures propose, exact sets decide.
 
-1. Every distinct text gets a signature, read as one label per tree. Texts that share a
-   label's prefix hang below the same node of that tree.
-2. Texts of a node whose signatures agree well enough join one family. Families are
-   supersets of the true groups and cost no text transfer.
+1. Every distinct text gets a signature, read as one path of labels per tree. Texts whose
+   paths begin alike hang below the same node of that tree's prefix trie.
+2. Texts first meet where their whole paths agree; those whose signatures agree well
+   enough join one family. Then prefixes are shortened by a label, but only at nodes that
+   hold texts of different families, until the target recall is met. Large groups of close
+   copies join at the first level and are not compared again below shorter prefixes.
 3. Texts meet the other texts of their family once, and the exact similarity decides.
+   Families are supersets of the true groups and cost no text transfer.
 
 Nodes and families of any size are cut into blocks, and each pair of blocks meets in a
 cell of its own, so no task holds more than two blocks. Cells report a leader and a
@@ -32,16 +35,9 @@ SIGNATURE_BLOCK, TEXT_BLOCK = 1024, 256
 _FACTORS = np.random.default_rng(7).integers(1, 2 ** 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def prefix_length(least: float, recall: float) -> int:
-    """Shorten the prefix that must match, level by level, until enough pairs meet.
-
-    A pair of the least similarity shares a prefix of n labels in one tree with the
-    chance ``least ** n``.
-    """
-    for depth in range(DEPTH, 1, -1):
-        if 1 - (1 - least ** depth) ** TREES >= recall:
-            return depth
-    return 1
+def chance_to_meet(least: float, depth: int) -> float:
+    """The share of pairs of similarity ``least`` that agree in the first ``depth`` labels of any tree."""
+    return 1 - (1 - least ** depth) ** TREES
 
 
 def signature(runs: np.ndarray) -> bytes:
@@ -65,18 +61,19 @@ def signed_texts(docs: DataFrame, words: int) -> DataFrame:
             .groupBy("text_hash").agg(F.min("key").alias("key"), F.first("signature").alias("signature")))
 
 
-def cells(members: DataFrame, group: str, block: int) -> DataFrame:
-    """``members`` of groups of two or more, each in every cell where its block meets another.
+def cells(members: DataFrame, group: str, apart: str, block: int) -> DataFrame:
+    """``members`` of groups with different values of ``apart``, each in every cell where its block meets another.
 
     ``alone`` marks cells of a block with itself.
     """
-    counts = members.groupBy(group).agg(F.count("*").alias("n")).where("n > 1")
+    counts = (members.groupBy(group).agg(F.count("*").alias("n"), F.min(apart).alias("low"), F.max(apart).alias("high"))
+              .where("low < high").drop("low", "high"))
     blocks = F.ceil(F.col("n") / block)
     met = (members.join(counts, group).withColumn("block", F.pmod(F.xxhash64("text_hash"), blocks))
            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))))
     cell = F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other"))
     return met.select(cell.alias("cell"), "text_hash", "block", (F.col("block") == F.col("other")).alias("alone"),
-                      *[c for c in members.columns if c not in (group, "text_hash")])
+                      *[c for c in members.columns if c not in (group, apart, "text_hash")])
 
 
 def leaders(ids: np.ndarray, near: np.ndarray) -> np.ndarray:
@@ -150,6 +147,25 @@ def alike_texts(words: int, least: float) -> Callable[[pa.Array], np.ndarray]:
     return alike
 
 
+def families(signed: DataFrame, least: float, recall: float = RECALL) -> DataFrame:
+    """``text_hash`` and ``root`` of the texts that the forest joins with others.
+
+    Nodes whose texts are all of one family are left closed: nothing below them can join.
+    """
+    paths = signed.where("signature is not null").select("text_hash", "signature")
+    placed, joined = paths.withColumn("root", F.col("text_hash")), None
+    for depth in range(DEPTH, 0, -1):
+        node = F.explode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(
+            t, F.substring("signature", t * DEPTH + 1, F.lit(depth)))))
+        open_nodes = cells(placed.select(node.alias("node"), "text_hash", "root", "signature"), "node", "root", SIGNATURE_BLOCK)
+        links = linked(open_nodes, alike_signatures(least)).select("text_hash", "leader")
+        joined = components(links if joined is None else links.union(joined)).toDF("text_hash", "root")
+        if chance_to_meet(least, depth) >= recall:
+            break
+        placed = paths.join(joined, "text_hash", "left").withColumn("root", F.coalesce("root", "text_hash"))
+    return joined
+
+
 def near_duplicate_classes(docs: DataFrame, words: int = WORDS, least: float = LEAST) -> DataFrame:
     """``key``, ``text_hash``, ``doc_id``, ``class_key``, ``class_hash`` and ``links`` of every row.
 
@@ -159,20 +175,13 @@ def near_duplicate_classes(docs: DataFrame, words: int = WORDS, least: float = L
     ``links`` counts the other distinct texts that a text is linked to.
 
     A text with fewer words than a run is one run. Texts without words are only alike if
-    they are equal. Rows with null texts are each a class of their own. Rows that repeat id and text share a class; other columns
-    are ignored.
+    they are equal. Rows with null texts are each a class of their own. Rows that repeat
+    id and text share a class; other columns are ignored.
     """
     signed = signed_texts(docs, words).checkpoint()
-    prefix = F.lit(prefix_length(least, RECALL))
-    node = F.explode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(
-        t, F.substring("signature", t * DEPTH + 1, prefix))))
-    below = signed.where("signature is not null").select(node.alias("node"), "text_hash", "signature")
-    proposed = linked(cells(below, "node", SIGNATURE_BLOCK), alike_signatures(least))
-    families = components(proposed.select("text_hash", "leader")).toDF("text_hash", "root")
-
-    members = families.join(signed.select(*KEY), "text_hash").select("root", *KEY)
+    members = families(signed, least).join(signed.select(*KEY), "text_hash").select("root", *KEY)
     whole = texts(docs).join(members.select(*KEY), KEY).dropDuplicates(KEY).select("text_hash", "text")
-    met = cells(members.select("root", "text_hash"), "root", TEXT_BLOCK).join(whole, "text_hash")
+    met = cells(members.select("root", "text_hash"), "root", "text_hash", TEXT_BLOCK).join(whole, "text_hash")
     verified = linked(met.select("cell", "text_hash", "block", "alone", "text"), alike_texts(words, least)).checkpoint()
 
     links = verified.groupBy("text_hash").agg(F.sum("links").alias("links")).where("links > 0")
