@@ -32,13 +32,14 @@ RUN = 13
 AROUND = RUN - 1
 LONG = 2 * RUN - 1
 _OFFSETS = np.concatenate([np.arange(-AROUND, 0), np.arange(RUN, RUN + AROUND)])
-_ENDS = code_points(".!?,;:")
+_ENDS = np.zeros(0x110000, bool)
+_ENDS[code_points(".!?,;:")] = True
 
 
 def unit_edges(text: str, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """The first word of each unit, then the number of words. A unit ends with its line or at punctuation."""
     codes = code_points(text)
-    ends = np.isin(codes[stops - 1], _ENDS)
+    ends = _ENDS[codes[stops - 1]]
     ends[np.searchsorted(starts, np.flatnonzero(codes == ord("\n"))) - 1] = True
     ends[-1:] = True
     return np.append(0, np.flatnonzero(ends) + 1)
@@ -51,7 +52,8 @@ def anchors(words: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarra
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     hashes = run_hashes(words, tuple(range(RUN)))
     least = np.lib.stride_tricks.sliding_window_view(hashes, RUN).argmin(1)
-    at = np.unique(np.arange(len(least)) + least)
+    at = np.arange(len(least)) + least
+    at = at[np.append(True, at[1:] > at[:-1])]
     unit = np.repeat(np.arange(len(sizes)), sizes)
     at = at[(sizes[unit[at]] >= LONG) & (unit[at] == unit[at + RUN - 1])]
     return at, hashes[at]
@@ -70,6 +72,8 @@ def reach(same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def repeats_of_own(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which hashes occurred before, and where first."""
+    if len(set(hashes.tolist())) == len(hashes):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
     again = np.flatnonzero(first[which] < np.arange(len(hashes)))
     return again, first[which][again]
@@ -84,8 +88,9 @@ def passages(text: str, earlier: list[bytes], min_words: int) -> list[tuple[int,
     cover = np.zeros(len(words) + 1, np.int64)
 
     def repeat(first: np.ndarray, end: np.ndarray) -> None:
-        np.add.at(cover, np.minimum(first, end), 1)
-        np.add.at(cover, end, -1)
+        if len(end):
+            np.add.at(cover, np.minimum(first, end), 1)
+            np.add.at(cover, end, -1)
 
     units = np.frombuffer(b"".join(e for e in earlier if len(e) == 8), "<i4").reshape(-1, 2).astype(np.int64)
     repeat(units[:, 0], units[:, 1])
@@ -104,6 +109,8 @@ def passages(text: str, earlier: list[bytes], min_words: int) -> list[tuple[int,
         before, behind = reach((own == neighbours(words, at[origin])) & (own > 0))
         repeat(np.maximum(at[again] - before, at[origin] + RUN + behind), at[again] + RUN + behind)
 
+    if not cover.any():
+        return []
     out = []
     turns = np.flatnonzero(np.diff(np.concatenate([[False], cover[:-1].cumsum() > 0, [False]]).view(np.int8))).tolist()
     for a, b in zip(turns[::2], turns[1::2]):
