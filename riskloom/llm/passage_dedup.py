@@ -31,6 +31,8 @@ CHANCE = 3
 RUN = 13
 AROUND = RUN - 1
 LONG = 2 * RUN - 1
+#: Bytes that travel of each neighbour's hash: chance matches stay below one in 10 ** 14.
+KEPT = 6
 _OFFSETS = np.concatenate([np.arange(-AROUND, 0), np.arange(RUN, RUN + AROUND)])
 _ENDS = np.zeros(0x110000, bool)
 _ENDS[code_points(".!?,;:")] = True
@@ -60,8 +62,20 @@ def anchors(words: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def neighbours(words: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The hashes of the words before and behind each anchor; 0 outside the text."""
-    return np.pad(words, AROUND)[at[:, None] + _OFFSETS + AROUND]
+    """The last bytes of the hashes of the words before and behind each anchor; 0 outside the text."""
+    return np.pad(words & np.uint64(2 ** (8 * KEPT) - 1), AROUND)[at[:, None] + _OFFSETS + AROUND]
+
+
+def shortened(hashes: np.ndarray) -> np.ndarray:
+    """The bytes of neighbours' hashes that travel."""
+    return hashes.astype("<u8").view(np.uint8).reshape(*hashes.shape, 8)[:, :, :KEPT]
+
+
+def restored(held: np.ndarray) -> np.ndarray:
+    """The neighbours' hashes, from one row of bytes per anchor."""
+    wide = np.zeros((len(held), len(_OFFSETS), 8), np.uint8)
+    wide[:, :, :KEPT] = held.reshape(-1, len(_OFFSETS), KEPT)
+    return wide.view("<u8")[:, :, 0]
 
 
 def reach(same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,8 +111,8 @@ def passages(text: str, earlier: list[bytes], min_words: int) -> list[tuple[int,
     again, _ = repeats_of_own(span_hashes(words, edges[:-1], edges[1:]))
     repeat(edges[again], edges[again + 1])
 
-    found = np.frombuffer(b"".join(e for e in earlier if len(e) > 8), np.uint8).reshape(-1, 8 + 8 * len(_OFFSETS))
-    at, around = found[:, :4].copy().view("<i4")[:, 0].astype(np.int64), found[:, 8:].copy().view(np.uint64)
+    found = np.frombuffer(b"".join(e for e in earlier if len(e) > 8), np.uint8).reshape(-1, 8 + KEPT * len(_OFFSETS))
+    at, around = found[:, :4].copy().view("<i4")[:, 0].astype(np.int64), restored(found[:, 8:])
     if len(at):
         before, behind = reach((neighbours(words, at) == around) & (around > 0))
         repeat(at - before, at + RUN + behind)
@@ -153,7 +167,7 @@ def earlier_text(docs: DataFrame) -> DataFrame:
                 for i in range(0, len(at), 10_000):
                     part = at[i:i + 10_000]
                     rows.append((key, text_hash, hashes[i:i + 10_000], binary(
-                        neighbours(words, part) if first else np.stack([part, part + RUN], 1).astype("<i4"))))
+                        shortened(neighbours(words, part)) if first else np.stack([part, part + RUN], 1).astype("<i4"))))
                 held += len(spans) + 10 * len(at)
                 if held > 100_000:
                     yield packed(rows)
