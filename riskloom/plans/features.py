@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.text import case_query_text
 from riskloom.operators import features
+from riskloom.operators.retrieval import postings_of
+from riskloom.plans.search_index import post_vectors
 from riskloom.sources.ingest import load_content
 
 
@@ -38,5 +40,6 @@ def idf_weights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tfidf_vectors(spark: SparkSession, root: str) -> DataFrame:
-    counts, n = _counts_and_n(spark, root)
-    return features.tfidf_vectors(counts, features.fit_vocabulary(counts, n))
+    content = load_content(spark, root)
+    vocab, _ = features.fitted_vocabulary(features.term_counts(content), content)
+    return postings_of(post_vectors(content, vocab))

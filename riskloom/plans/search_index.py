@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import features
-from riskloom.operators.retrieval import packed
+from riskloom.operators.model import TextModel, term_arrays
 from riskloom.sources.versions import new_version, publish, published, published_note
 
 MOST_SEGMENTS = 16
@@ -32,22 +32,25 @@ class StoredIndex:
     n_docs: int
 
 
-def post_vectors(content: DataFrame, vocab: DataFrame, counts: DataFrame | None = None) -> DataFrame:
-    """The vector of every content row; posts without known terms have an empty one."""
-    vectors = packed(features.tfidf_vectors(counts or features.term_counts(content), vocab))
-    return content.select("content_id", "ingested_at").join(vectors, "content_id", "left").select(
-        "content_id", "ingested_at", F.coalesce("terms", F.array().cast("array<int>")).alias("terms"),
-        F.coalesce("weights", F.array().cast("array<double>")).alias("weights"))
+def post_vectors(content: DataFrame, vocab: DataFrame) -> DataFrame:
+    """The vector of every content row; posts without known terms have an empty one.
+
+    Each vector is made from its own row alone, without a join, a shuffle or a sort.
+    """
+    text = TextModel.from_vocab(vocab)
+    if not text.terms:
+        return content.select("content_id", "ingested_at", F.array().cast("array<int>").alias("terms"),
+                              F.array().cast("array<double>").alias("weights"))
+    vectors = text.vectorize(term_arrays(content)).select("content_id", "ingested_at", F.unwrap_udt("features").alias("v"))
+    return vectors.select("content_id", "ingested_at", F.col("v.indices").alias("terms"), F.col("v.values").alias("weights"))
 
 
 def create_index(content: DataFrame, path: str, max_features: int = 6000) -> None:
     """Fit the vocabulary on ``content`` and store its vectors."""
     spark, folder = content.sparkSession, new_version(path)
-    counts = features.term_counts(content).persist()
-    vocab, n_docs = features.fitted_vocabulary(counts, content, max_features=max_features)
+    vocab, n_docs = features.fitted_vocabulary(features.term_counts(content), content, max_features=max_features)
     vocab.coalesce(1).write.parquet(f"{folder}/vocabulary")
-    post_vectors(content, vocab, counts).write.parquet(f"{folder}/vectors")
-    counts.unpersist()
+    post_vectors(content, vocab).write.parquet(f"{folder}/vectors")
     publish(spark, path, folder, json.dumps({"vocabulary": f"{folder}/vocabulary", "n_docs": n_docs, "segments": [folder]}))
 
 

@@ -228,3 +228,19 @@ def test_leading_terms_cover_the_share(spark):
     rows = [(1, 1, 0.9), (1, 2, 0.3), (1, 3, 0.316), (2, 1, 0.7071), (2, 2, 0.7071), (3, 9, 1.0)]
     got = leading_terms(spark.createDataFrame(rows, "qid long, term_id int, weight double"), 0.7).collect()
     assert sorted((r.qid, r.term_id) for r in got) == [(1, 1), (2, 1), (2, 2), (3, 9)]
+
+
+def test_stored_vectors_equal_weighed_terms_and_need_no_shuffle(spark):
+    from riskloom.operators.retrieval import postings_of
+    from riskloom.plans.search_index import post_vectors
+
+    content = spark.createDataFrame([("a", "tea pot"), ("b", "tea cup"), ("c", "")], "content_id string, post_text string") \
+        .selectExpr("*", "'' ocr_text", "'' category", "'' image_type", "'' visual_risk_signal", "now() ingested_at")
+    counts = features.term_counts(content)
+    vocab, _ = features.fitted_vocabulary(counts, content, min_df=1)
+    vectors = post_vectors(content, vocab)
+    rows = lambda df: sorted((r.content_id, r.term_id, round(r.weight, 12)) for r in df.collect())
+    assert rows(postings_of(vectors)) == rows(features.weigh_terms(counts, vocab, "content_id"))
+    plan = vectors._jdf.queryExecution().optimizedPlan().toString()
+    assert not any(x in plan for x in ("Join", "Aggregate", "Window"))
+    assert post_vectors(content, vocab.limit(0)).where("size(terms) = 0").count() == 3
