@@ -49,6 +49,19 @@ def unigrams_and_bigrams(toks: Column) -> Column:
     return F.concat(toks, F.filter(pairs, lambda p: p.isNotNull()))
 
 
+def run_starts(values: Column) -> Column:
+    """Positions, from 0, at which a run of equal values starts in an array."""
+    places = F.transform(values, lambda _, i: i)
+    return F.filter(places, lambda i: (i == 0) | (F.get(values, i - 1) != F.get(values, i)))
+
+
+def run_lengths(terms: Column, starts: Column) -> Column:
+    """``term`` and ``tf`` of each run of equal terms; ``starts`` is the outcome of ``run_starts``."""
+    return F.transform(starts, lambda start, j: F.struct(
+        F.get(terms, start).alias("term"),
+        (F.coalesce(F.get(starts, j + 1), F.size(terms)) - start).cast("bigint").alias("tf")))
+
+
 def humanize(value: Column, acronyms: tuple[str, ...] = ()) -> Column:
     """Readable form of a code: underscores become spaces, white space
     collapses and each word is capitalised; listed acronyms stay upper case.

@@ -1,12 +1,11 @@
 """TF-IDF features: term counts, vocabulary, IDF and unit-length postings.
 
-Layout and shuffles. The content table leaves ingestion hash-partitioned by
-content_id. Exploding a post's terms keeps that partitioning, so counting
-(content_id, term) pairs and normalising each post's vector by a window over
-content_id run without another exchange. Only the vocabulary fit shuffles by
-term, after a map-side partial aggregate, which absorbs terms that occur in
-every post. The fitted vocabulary is capped (``max_features``), which is the
-size bound that lets it be broadcast into the postings join.
+Layout and shuffles. A post is one row, so its terms are counted within the
+row, in sorted runs: no table of all (content_id, term) pairs is hashed,
+sorted or spilled. Only the vocabulary fit shuffles by term, after a map-side
+partial aggregate, which absorbs terms that occur in every post. The fitted
+vocabulary is capped (``max_features``), which is the size bound that lets it
+be sent to every task.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.text import combined_text, tokens, unigrams_and_bigrams
+from riskloom.functions.text import combined_text, run_lengths, run_starts, tokens, unigrams_and_bigrams
 from riskloom.operators.joins import JOINED_CTE
 
 
@@ -35,8 +34,13 @@ def combined_texts(content: DataFrame) -> DataFrame:
 
 
 def term_counts(content: DataFrame) -> DataFrame:
-    """(content_id, term, tf) over each post's indexed text."""
-    return text_terms(content, "content_id", combined_text())
+    """(content_id, term, tf) over each post's indexed text; ``content`` has a row per post."""
+    # Each step is a column of its own, because the next one reads it several times.
+    runs = content.select("content_id", tokens(combined_text()).alias("_toks")) \
+        .select("content_id", F.sort_array(unigrams_and_bigrams(F.col("_toks"))).alias("_terms")) \
+        .select("content_id", "_terms", run_starts(F.col("_terms")).alias("_starts"))
+    counted = runs.select("content_id", F.explode(run_lengths(F.col("_terms"), F.col("_starts"))).alias("_run"))
+    return counted.select("content_id", F.col("_run.term").alias("term"), F.col("_run.tf").alias("tf"))
 
 
 def document_stats(counts: DataFrame, min_df: int = 2) -> DataFrame:
@@ -100,10 +104,6 @@ def weigh_terms(counts: DataFrame, vocab: DataFrame, key: str) -> DataFrame:
     return raw.select(key, "term_id", (F.col("raw") / norm).alias("weight")).where(F.col("weight") != 0)
 
 
-def tfidf_vectors(counts: DataFrame, vocab: DataFrame) -> DataFrame:
-    return weigh_terms(counts, vocab, "content_id")
-
-
 def text_vectors(df: DataFrame, key: str, text: Column, vocab: DataFrame) -> DataFrame:
     """Vectorise free text (queries, case texts) like a post under a frozen vocabulary."""
     return weigh_terms(text_terms(df, key, text), vocab, key)

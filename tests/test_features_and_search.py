@@ -230,6 +230,16 @@ def test_leading_terms_cover_the_share(spark):
     assert sorted((r.qid, r.term_id) for r in got) == [(1, 1), (2, 1), (2, 2), (3, 9)]
 
 
+def test_terms_are_counted_within_each_row(spark):
+    content = spark.createDataFrame([("a", "Tea tea  tea pot", "tea"), ("b", "x", None), ("c", None, None)], "content_id string, post_text string, ocr_text string") \
+        .selectExpr("*", "'tea' category", "string(null) image_type", "'' visual_risk_signal")
+    counts = features.term_counts(content)
+    expected = features.text_terms(features.combined_texts(content), "content_id", F.col("combined_text"))
+    rows = lambda df: sorted((r.content_id, r.term, r.tf) for r in df.collect())
+    assert rows(counts) == rows(expected) and ("a", "tea tea", 2) in rows(counts)
+    assert "Aggregate" not in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_stored_vectors_equal_weighed_terms_and_need_no_shuffle(spark):
     from riskloom.operators.retrieval import postings_of
     from riskloom.plans.search_index import post_vectors
