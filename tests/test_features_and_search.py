@@ -158,6 +158,39 @@ def test_chunks_that_cannot_reach_the_top_are_skipped_without_loss(monkeypatch):
         assert sorted(best) == sorted(r["content_id"] for r in got if r["qid"] == q)
 
 
+def test_a_task_scores_full_vectors_in_memory_bounded_by_its_tile(monkeypatch):
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+    from riskloom.operators import scan
+
+    n, terms = 1500, 60  # every post has every term, as with the field names in indexed texts
+    rng = np.random.default_rng(3)
+    weights = rng.random((n, terms)) / terms
+    none = pa.nulls(n)
+    vectors = {"terms": pa.array([np.arange(terms, dtype=np.int32)] * n), "weights": pa.array(list(weights))}
+    posts = pa.table({"content_id": [f"c{i:04d}" for i in range(n)], "risk_label": none, "t": none, **vectors})
+    queries = pa.table({"qid": np.arange(n), "k": np.ones(n, int), "label": none, "lo": none, "hi": none, "exclude": none, **vectors})
+    monkeypatch.setattr(scan, "CELLS", 500_000)
+    tracemalloc.start()
+    got = scan.best_of_part(posts, queries)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    best = {r["qid"]: int(r["content_id"][1:]) for r in got.to_pylist()}
+    assert [best[q] for q in range(n)] == (weights @ weights.T).argmax(axis=1).tolist()
+    assert peak < 8 * terms * scan.CELLS  # less than a number for each term that a pair shares
+
+
+def test_posts_are_sent_once_for_many_queries():
+    from riskloom.operators.scan import cuts
+
+    assert cuts(30_000, 11_000_000, 12)[0] == 1
+    assert cuts(300, 100_000, 12) == (1, 12)
+    blocks, parts = cuts(450_000, 200_000, 12)
+    assert blocks * 200_000 + parts * 450_000 < 8 * (450_000 + 200_000)
+
+
 def test_index_takes_in_posts_in_one_step_or_several(spark, tmp_path, monkeypatch):
     from conftest import data_dir
     from riskloom.plans import search_index
