@@ -182,6 +182,30 @@ def test_a_task_scores_full_vectors_in_memory_bounded_by_its_tile(monkeypatch):
     assert peak < 8 * terms * scan.CELLS  # less than a number for each term that a pair shares
 
 
+def test_vectors_are_searched_by_asked_terms_only(spark):
+    from riskloom.operators.retrieval import asked_terms
+
+    vectors = spark.createDataFrame([("a", [0, 2, 5], [0.1, 0.2, 0.3]), ("b", [1, 9], [0.4, 0.5]), ("c", [], [])],
+                                    "content_id string, terms array<int>, weights array<double>")
+    queries = spark.createDataFrame([(1, 2, 1.0), (2, 5, 1.0), (2, 7, 1.0)], "qid long, term_id int, weight double")
+    got = {r.content_id: (r.terms, r.weights) for r in asked_terms(vectors, queries).collect()}
+    assert got == {"a": ([2, 5], [0.2, 0.3]), "b": ([], []), "c": ([], [])}
+    assert all(r.terms == [] for r in asked_terms(vectors, queries.limit(0)).collect())
+
+
+def test_posts_meet_their_vectors_in_their_part(spark):
+    from riskloom.operators.scan import block_top_k
+
+    posts = spark.createDataFrame([("a", "x", 1), ("b", None, 2), ("c", "x", None)], "content_id string, risk_label string, t long")
+    vectors = spark.createDataFrame([("gone", [1], [1.0]), ("c", [1, 2], [0.6, 0.8]), ("a", [2], [1.0])],
+                                    "content_id string, terms array<int>, weights array<double>")
+    queries = spark.createDataFrame([(7, 9, None, None, None, None, [2], [1.0])],
+                                    "qid long, k int, label string, lo long, hi long, exclude string, terms array<int>, weights array<double>")
+    found = block_top_k(queries, posts, vectors, 1, 3)
+    assert {(r.content_id, r.similarity) for r in found.collect()} == {("a", 1.0), ("b", 0.0), ("c", 0.8)}
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()  # vectors are shuffled once
+
+
 def test_posts_are_sent_once_for_many_queries():
     from riskloom.operators.scan import cuts
 
