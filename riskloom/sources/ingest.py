@@ -9,7 +9,9 @@ quarantine output with the reason they failed.
 The one shuffle is the ``max_by`` aggregate on content_id. It combines
 partially before the exchange, so a post with many versions, or a hot
 author, cannot pin one reducer, and its output stays hash-partitioned by
-content_id, which the feature and join jobs downstream reuse.
+content_id, which the feature and join jobs downstream reuse. Each column is
+an aggregate of its own, so a job that reads two columns sorts and shuffles
+only these.
 """
 
 from __future__ import annotations
@@ -60,10 +62,7 @@ def clean_posts(posts: DataFrame) -> DataFrame:
         .withColumn("manual_label", clean_label(F.col("manual_label")))
     )
     payload = [c for c in CONTENT_COLUMNS if c != "content_id"]
-    latest = cleaned.groupBy("content_id").agg(
-        F.max_by(F.struct(*payload), F.col("ingested_at")).alias("row")
-    )
-    return latest.select("content_id", *[F.col(f"row.{c}").alias(c) for c in payload])
+    return cleaned.groupBy("content_id").agg(*[F.max_by(F.col(c), F.col("ingested_at")).alias(c) for c in payload])
 
 
 def quarantined_posts(posts: DataFrame) -> DataFrame:

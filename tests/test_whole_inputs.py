@@ -33,3 +33,12 @@ def test_ranks_do_not_depend_on_exchange_reuse(spark):
         assert tuple(ranked.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()) == (400_000, 1, 400_000)
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_reading_labels_does_not_shuffle_texts(spark):
+    from riskloom.sources.ingest import load_content
+
+    labels = load_content(spark, data_dir("sf0.001")).select("content_id", "manual_label")
+    plan = labels._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    grouped = [line for line in plan if "Aggregate" in line]
+    assert grouped and not any("post_text" in line for line in grouped)
