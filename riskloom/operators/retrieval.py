@@ -2,7 +2,7 @@
 
 Similarity is the dot product of unit-length vectors. The exact search meets every post in
 blocks (``riskloom.operators.scan``). The approximate one lets the rarest terms of a query
-propose posts through a join on terms and scores only those, by all terms.
+propose posts there, which skips most blocks of posts, and scores only those by all terms.
 
 Posts sharing no term with a query still fill its result with similarity 0, lowest ids
 first. The approximate search takes them from per-bucket lists of the smallest ids (by
@@ -24,6 +24,8 @@ from riskloom.operators.scan import block_top_k
 ALL_LABELS = "\u0000*"
 #: Posts per wanted hit that an approximate search scores by all terms.
 PROPOSED = 10
+#: The least similarity of a post that shares a term with a query.
+SHARED = 1e-8
 # Aligned bucket sizes in seconds, coarse to fine; each divides the one before.
 _LEVELS = (86400 * 16384, 86400 * 1024, 86400 * 32, 86400, 3600, 60, 1)
 # Bounds that close a half-open window: all timestamps, years 1 to 9999.
@@ -123,6 +125,11 @@ def packed(postings: DataFrame, key: str = "content_id") -> DataFrame:
     return rows.select(key, F.col("v.term_id").alias("terms"), F.col("v.weight").alias("weights"))
 
 
+def as_vectors(rows: DataFrame) -> DataFrame:
+    """Packed vectors (content_id, terms, weights) of rows that may be postings instead."""
+    return rows.select("content_id", "terms", "weights") if "terms" in rows.columns else packed(rows)
+
+
 def postings_of(vectors: DataFrame) -> DataFrame:
     """content_id, term_id, weight of packed vectors."""
     pairs = F.explode(F.arrays_zip("terms", "weights"))
@@ -163,40 +170,25 @@ def asked_terms(vectors: DataFrame, query_vecs: DataFrame) -> DataFrame:
     return vectors.select("content_id", "terms", weights.alias("weights")).withColumn("terms", F.filter("terms", is_asked))
 
 
-def approximate_top_k(query_vecs: DataFrame, specs: DataFrame, postings: DataFrame, candidates: DataFrame,
+def approximate_top_k(query_vecs: DataFrame, specs: DataFrame, vectors: DataFrame, candidates: DataFrame,
                       cover: float) -> DataFrame:
     """Like ``top_k_search``, but may miss posts; similarities stay exact.
 
     The leading terms of a query, which make up the share ``cover`` of it, propose posts.
-    The best ``PROPOSED`` times k of them are scored by all terms.
+    The best ``PROPOSED`` times k of them are scored by all terms. ``vectors`` may be postings.
     """
-    specs = specs.select(*_SPEC).where(F.col("k") > 0)
+    specs, vectors = specs.select(*_SPEC).where(F.col("k") > 0), as_vectors(vectors)
     extra = F.when(F.col("exclude").isNotNull(), 1).otherwise(0)
     k_max = int(specs.agg(F.max(F.col("k") + extra)).first()[0] or 1)
-    cand = candidates.select("content_id", "risk_label", F.unix_seconds("timestamp").alias("t"))
-
-    def eligible(df: DataFrame) -> DataFrame:
-        ok = (
-            (F.col("label").isNull() | (F.col("risk_label") == F.col("label")))
-            & (F.col("lo").isNull() | (F.col("t") >= F.col("lo")))
-            & (F.col("hi").isNull() | (F.col("t") < F.col("hi")))
-            & (F.col("exclude").isNull() | (F.col("content_id") != F.col("exclude")))
-        )
-        return df.join(specs, "qid").where(ok)
-
     query_vecs = query_vecs.select("qid", "term_id", "weight")
-    leading = leading_terms(query_vecs, cover).withColumnRenamed("weight", "qw")
-    proposed = postings.join(leading, "term_id").groupBy("qid", "content_id").agg(F.sum(F.col("weight") * F.col("qw")).alias("similarity"))
-    proposed = eligible(proposed.join(cand, "content_id")).select("qid", "content_id", "similarity", "k")
-    best = Window.partitionBy("qid").orderBy(F.desc("similarity"), "content_id")
-    proposed = proposed.withColumn("r", F.row_number().over(best)).where(F.col("r") <= PROPOSED * k_max) \
-        .where(F.col("r") <= PROPOSED * F.col("k")).drop("r", "k")
+    wide = specs.withColumn("k", F.col("k") * PROPOSED)
+    proposed = top_k_search(leading_terms(query_vecs, cover), wide, vectors, candidates, SHARED).select("qid", "content_id")
 
     want = specs.select("qid", (F.col("k") + extra).alias("want"), "label", "lo", "hi")
     pads = smallest_eligible(want, padding_lists(candidates.select("content_id", "risk_label", "timestamp"), k_max))
-    pads = eligible(pads.join(cand, "content_id")).select("qid", "content_id", F.lit(0.0).alias("similarity"))
-    merged = proposed.unionByName(pads).select("qid", "content_id").distinct()
-    return _rank(exact_scores(merged, query_vecs, postings), specs)
+    pads = pads.join(specs.select("qid", "exclude"), "qid") \
+        .where(F.col("exclude").isNull() | (F.col("content_id") != F.col("exclude"))).select("qid", "content_id")
+    return _rank(exact_scores(proposed.unionByName(pads).distinct(), query_vecs, vectors), specs)
 
 
 def leading_terms(query_vecs: DataFrame, cover: float) -> DataFrame:
@@ -209,11 +201,17 @@ def leading_terms(query_vecs: DataFrame, cover: float) -> DataFrame:
             .where(F.col("heavier") < cover).drop("heavier"))
 
 
-def exact_scores(pairs: DataFrame, query_vecs: DataFrame, postings: DataFrame) -> DataFrame:
-    """The similarity of each pair of ``qid`` and ``content_id`` over all terms, 0 without a shared one."""
-    terms = pairs.select("qid", "content_id").join(query_vecs.withColumnRenamed("weight", "qw"), "qid", "left")
-    return (terms.join(postings.select("content_id", "term_id", "weight"), ["content_id", "term_id"], "left")
-            .groupBy("qid", "content_id").agg(F.sum(F.coalesce(F.col("weight") * F.col("qw"), F.lit(0.0))).alias("similarity")))
+def exact_scores(pairs: DataFrame, query_vecs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The similarity of each pair of ``qid`` and ``content_id`` over all terms, 0 without a shared one.
+
+    A pair is one row with both vectors, so no table of pairs and terms is made.
+    """
+    queries = packed(query_vecs, "qid").withColumnsRenamed({"terms": "asked", "weights": "shares"})
+    rows = pairs.join(asked_terms(vectors, query_vecs), "content_id", "left").join(queries, "qid", "left")
+    products = F.zip_with("asked", "shares", lambda term, share: share * F.coalesce(
+        F.get("weights", F.array_position("terms", term).cast("int") - 1), F.lit(0.0)))
+    total = F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
+    return rows.select("qid", "content_id", F.coalesce(total, F.lit(0.0)).alias("similarity"))
 
 
 def _rank(merged: DataFrame, specs: DataFrame) -> DataFrame:

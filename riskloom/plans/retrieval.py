@@ -102,7 +102,7 @@ def search_hits(index: SearchIndex, requests: DataFrame, use_filters: bool, cove
                                   index.vocab)
     if cover is None:
         return top_k_search(qvecs, specs, index.stored.vectors, index.snapshot.joined)
-    return approximate_top_k(qvecs, specs, index.postings, index.snapshot.joined, cover)
+    return approximate_top_k(qvecs, specs, index.stored.vectors, index.snapshot.joined, cover)
 
 
 def _search(index: SearchIndex, requests: DataFrame, use_filters: bool, cover: float | None = None) -> DataFrame:

@@ -311,3 +311,17 @@ def test_stored_vectors_equal_weighed_terms_and_need_no_shuffle(spark):
     plan = vectors._jdf.queryExecution().optimizedPlan().toString()
     assert not any(x in plan for x in ("Join", "Aggregate", "Window"))
     assert post_vectors(content, vocab.limit(0)).where("size(terms) = 0").count() == 3
+
+
+def test_approximate_search_pairs_no_posts_with_requests_by_their_terms(spark):
+    """A word that all posts and all requests have would make a row for each pair of them."""
+    posts = [(f"p{i}", 0, 0.6) for i in range(40)] + [(f"p{i}", 1 + i % 4, 0.8) for i in range(40)]
+    postings = spark.createDataFrame(posts, "content_id string, term_id int, weight double")
+    candidates = postings.select("content_id", F.lit("spam").alias("risk_label"), F.lit("2026-01-01").cast("timestamp").alias("timestamp")).distinct()
+    asked = spark.createDataFrame([(q, t, w) for q in range(3) for t, w in ((0, 0.6), (1 + q, 0.8))], "qid long, term_id int, weight double")
+    specs = spark.createDataFrame([(q, 2, None, None, None, "p0") for q in range(3)], "qid long, k int, label string, lo long, hi long, exclude string")
+    found = approximate_top_k(asked, specs, postings, candidates, 0.9)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "term_id" in line]
+    assert sorted((r.qid, r.rank, r.content_id, r.similarity) for r in found.collect()) == [
+        (0, 1, "p12", 1.0), (0, 2, "p16", 1.0), (1, 1, "p1", 1.0), (1, 2, "p13", 1.0), (2, 1, "p10", 1.0), (2, 2, "p14", 1.0)]
