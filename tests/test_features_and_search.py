@@ -313,6 +313,21 @@ def test_stored_vectors_equal_weighed_terms_and_need_no_shuffle(spark):
     assert post_vectors(content, vocab.limit(0)).where("size(terms) = 0").count() == 3
 
 
+def test_index_stores_counts_and_gives_weights(spark, tmp_path):
+    """A weight takes eight bytes for each term of each post; its count takes a few bits."""
+    from riskloom.operators.retrieval import postings_of
+    from riskloom.plans.search_index import create_index, open_index
+
+    content = spark.createDataFrame([("a", "tea tea pot"), ("b", "tea cup tea cup"), ("c", "")], "content_id string, post_text string") \
+        .selectExpr("*", "'' ocr_text", "'' category", "'' image_type", "'' visual_risk_signal", "timestamp'2026-01-01' ingested_at")
+    create_index(content, str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/version-*/vectors")
+    assert dict(stored.dtypes) == {"content_id": "string", "ingested_at": "timestamp", "terms": "array<int>", "counts": "array<int>"}
+    index = open_index(spark, str(tmp_path))
+    rows = lambda df: sorted((r.content_id, r.term_id, round(r.weight, 12)) for r in df.collect())
+    assert rows(postings_of(index.vectors)) == rows(features.weigh_terms(features.term_counts(content), index.vocab, "content_id"))
+
+
 def test_approximate_search_pairs_no_posts_with_requests_by_their_terms(spark):
     """A word that all posts and all requests have would make a row for each pair of them."""
     posts = [(f"p{i}", 0, 0.6) for i in range(40)] + [(f"p{i}", 1 + i % 4, 0.8) for i in range(40)]
