@@ -43,11 +43,23 @@ def term_counts(content: DataFrame) -> DataFrame:
     return counted.select("content_id", F.col("_run.term").alias("term"), F.col("_run.tf").alias("tf"))
 
 
+def term_uses(content: DataFrame) -> DataFrame:
+    """(term, posts, tf): each term of a post once with ``posts`` 1, and each use of it with ``tf`` 1.
+
+    These rows give the same ``document_stats`` as ``term_counts``, without sorting the terms of a post.
+    """
+    terms = content.select(tokens(combined_text()).alias("_toks")).select(unigrams_and_bigrams(F.col("_toks")).alias("_all"))
+    both = terms.select("_all", F.array_distinct("_all").alias("_own")).select(F.posexplode(F.array("_all", "_own")).alias("posts", "_terms"))
+    return both.select(F.explode("_terms").alias("term"), F.col("posts").cast("bigint"), (1 - F.col("posts")).cast("bigint").alias("tf"))
+
+
 def document_stats(counts: DataFrame, min_df: int = 2) -> DataFrame:
-    """Per term: posts containing it and total occurrences, for terms in ``min_df``+ posts."""
-    stats = counts.groupBy("term").agg(
-        F.count(F.lit(1)).alias("doc_freq"), F.sum("tf").cast("bigint").alias("term_count")
-    )
+    """Per term: posts containing it and total occurrences, for terms in ``min_df``+ posts.
+
+    ``counts`` has a row for each post and term, or those of ``term_uses``.
+    """
+    posts = F.sum("posts") if "posts" in counts.columns else F.count(F.lit(1))
+    stats = counts.groupBy("term").agg(posts.alias("doc_freq"), F.sum("tf").cast("bigint").alias("term_count"))
     return stats.where(F.col("doc_freq") >= min_df)
 
 

@@ -147,8 +147,7 @@ class TextModel:
 
 
 def fit_text_model(content: DataFrame, max_features: int = 6000) -> tuple[TextModel, DataFrame]:
-    counts = features.term_counts(content)
-    vocab, _ = features.fitted_vocabulary(counts, content, max_features=max_features)
+    vocab, _ = features.fitted_vocabulary(features.term_uses(content), content, max_features=max_features)
     return TextModel.from_vocab(vocab), vocab
 
 

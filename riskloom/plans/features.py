@@ -26,7 +26,7 @@ def term_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def _counts_and_n(spark, root):
     content = load_content(spark, root)
-    return features.term_counts(content), content.count()
+    return features.term_uses(content), content.count()
 
 
 def fit_vocabulary(spark: SparkSession, root: str, max_features: int = 6000) -> DataFrame:
@@ -41,5 +41,5 @@ def idf_weights(spark: SparkSession, root: str) -> DataFrame:
 
 def tfidf_vectors(spark: SparkSession, root: str) -> DataFrame:
     content = load_content(spark, root)
-    vocab, _ = features.fitted_vocabulary(features.term_counts(content), content)
+    vocab, _ = features.fitted_vocabulary(features.term_uses(content), content)
     return postings_of(post_vectors(content, vocab))

@@ -67,7 +67,7 @@ def post_vectors(content: DataFrame, vocab: DataFrame) -> DataFrame:
 def create_index(content: DataFrame, path: str, max_features: int = 6000) -> None:
     """Fit the vocabulary on ``content`` and store how often each post has its terms."""
     spark, folder = content.sparkSession, new_version(path)
-    vocab, n_docs = features.fitted_vocabulary(features.term_counts(content), content, max_features=max_features)
+    vocab, n_docs = features.fitted_vocabulary(features.term_uses(content), content, max_features=max_features)
     vocab.coalesce(1).write.parquet(f"{folder}/vocabulary")
     counted_posts(content, TextModel.from_vocab(vocab)).write.parquet(f"{folder}/vectors")
     publish(spark, path, folder, json.dumps({"vocabulary": f"{folder}/vocabulary", "n_docs": n_docs, "segments": [folder]}))

@@ -297,6 +297,15 @@ def test_terms_are_counted_within_each_row(spark):
     assert "Aggregate" not in counts._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_vocabulary_is_fitted_without_sorting_the_terms_of_posts(spark):
+    content = spark.createDataFrame([("a", "tea tea  tea pot"), ("b", "pot tea"), ("c", None), ("d", "")], "content_id string, post_text string") \
+        .selectExpr("*", "'tea' ocr_text", "'' category", "string(null) image_type", "'' visual_risk_signal")
+    uses = features.term_uses(content)
+    rows = lambda counts: sorted(tuple(r) for r in features.document_stats(counts, 1).collect())
+    assert rows(uses) == rows(features.term_counts(content)) and ("tea tea", 1, 2) in rows(uses)
+    assert "sort_array" not in uses._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_stored_vectors_equal_weighed_terms_and_need_no_shuffle(spark):
     from riskloom.operators.retrieval import postings_of
     from riskloom.plans.search_index import post_vectors
