@@ -306,6 +306,15 @@ def test_vocabulary_is_fitted_without_sorting_the_terms_of_posts(spark):
     assert "sort_array" not in uses._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_idf_weights_shuffle_terms_but_no_pairs_of_post_and_term(spark):
+    from conftest import data_dir
+    from riskloom.plans import features as jobs
+
+    plan = jobs.idf_weights(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    keys = [line.split("Aggregate [")[1].split("]")[0] for line in plan.splitlines() if "Aggregate [" in line]
+    assert [k.split("#")[0] for k in keys] == ["term", "content_id"]  # terms once, and versions of posts
+
+
 def test_stored_vectors_equal_weighed_terms_and_need_no_shuffle(spark):
     from riskloom.operators.retrieval import postings_of
     from riskloom.plans.search_index import post_vectors
