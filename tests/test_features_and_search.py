@@ -307,12 +307,11 @@ def test_vocabulary_is_fitted_without_sorting_the_terms_of_posts(spark):
 
 
 def test_idf_weights_shuffle_terms_but_no_pairs_of_post_and_term(spark):
-    from conftest import data_dir
-    from riskloom.plans import features as jobs
-
-    plan = jobs.idf_weights(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    content = spark.createDataFrame([("a", "tea pot")], "content_id string, post_text string") \
+        .selectExpr("*", "'' ocr_text", "'' category", "'' image_type", "'' visual_risk_signal")
+    plan = features.idf_weights(features.term_uses(content), 1)._jdf.queryExecution().optimizedPlan().toString()
     keys = [line.split("Aggregate [")[1].split("]")[0] for line in plan.splitlines() if "Aggregate [" in line]
-    assert [k.split("#")[0] for k in keys] == ["term", "content_id"]  # terms once, and versions of posts
+    assert [k.split("#")[0] for k in keys] == ["term"]
 
 
 def test_stored_vectors_equal_weighed_terms_and_need_no_shuffle(spark):
